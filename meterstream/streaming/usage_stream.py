@@ -239,7 +239,9 @@ def held_window_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Per-key totals still held in the stage 1 state of a checkpoint.
 
     Reads the state store of the aggregation operator (``statestore`` data
-    source) at the last committed batch.
+    source) at the last committed batch. The stored aggregation buffer holds
+    the two sums in output order (units, bytes); its fields are named after
+    the aggregate function, so they are renamed by position.
     """
     operators = spark.read.format("state-metadata").load(checkpoint_dir)
     agg_id = (
@@ -248,11 +250,12 @@ def held_window_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
         .first()[0]
     )
     state = spark.read.format("statestore").option("operatorId", str(agg_id)).load(checkpoint_dir)
+    totals = F.col("value").cast("struct<units:bigint,bytes:bigint>")
     return state.select(
         F.col("key.key").alias("key"),
         F.unix_millis(F.col("key.window.end")).alias("period_end"),
-        F.col("value.units").alias("units"),
-        F.col("value.bytes").alias("bytes"),
+        totals["units"].alias("units"),
+        totals["bytes"].alias("bytes"),
     )
 
 
