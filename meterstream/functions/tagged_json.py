@@ -139,53 +139,138 @@ def _lines_ok(report_list: Column) -> Column:
     return (k == "VOID") | F.coalesce(lines_ok, F.lit(False))
 
 
+def _balanced(brackets: Column) -> Column:
+    """True when a string of brackets never closes more than it opened and ends level.
+
+    Matched pairs are removed a few times with a regular expression, which
+    settles every ordinary message; whatever deeper nesting is left is
+    checked by an exact scan of its characters.
+    """
+    reduced = brackets
+    for _ in range(_PAIR_PASSES):
+        reduced = F.regexp_replace(reduced, r"\{\}|\[\]", "")
+    chars = F.filter(F.split(reduced, "", -1), lambda c: c != F.lit(""))
+    depth = F.aggregate(
+        chars,
+        F.lit(0),
+        lambda acc, c: F.when(acc < 0, F.lit(-1000)).when(c.isin("{", "["), acc + 1).otherwise(acc - 1),
+    )
+    return (reduced == F.lit("")) | (depth == F.lit(0))
+
+
+_PAIR_PASSES = 4
+
+
 def single_object(text: Column) -> Column:
     """True when ``text`` is one JSON object and nothing else but white space.
 
     The parser reads the first value and ignores what follows, so the text
     around it is checked separately: with string literals removed, it must
-    start with ``{``, end with ``}``, and its brackets between those two must
-    never close more than they opened.
+    start with ``{``, end with ``}``, and the brackets between those two must
+    be balanced on their own (``{}{}`` leaves ``}{``, which is not).
     """
     skeleton = F.regexp_replace(text, _STRING_LITERAL, "")
     brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
-    # Depth after the opening brace: it may reach -1 only at the very last
-    # bracket; reaching it earlier means a second value follows, which pins
-    # the depth at a sentinel far below.
-    after_open = F.substring(brackets, 2, 1 << 30)
-    chars = F.filter(F.split(after_open, "", -1), lambda c: c != F.lit(""))
-    depth = F.aggregate(
-        chars,
-        F.lit(0),
-        lambda acc, c: F.when(acc < 0, F.lit(-1000)).when(c.isin("{", "["), acc + 1).otherwise(acc - 1),
-    )
+    inner = F.substring(brackets, F.lit(2), F.length(brackets) - F.lit(2))
     return (
         skeleton.rlike("^" + _JSON_SPACE + r"\{")
         & skeleton.rlike(r"\}" + _JSON_SPACE + "$")
-        & (depth == F.lit(-1))
+        & _balanced(inner)
+    )
+
+
+def parsed_object(text: Column) -> Column:
+    """The message parsed as ``map<string, variant>``; null unless it starts with a JSON object."""
+    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+
+
+def _count(text: Column, char: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def _plainly_one_object(text: Column) -> Column:
+    """Cheap sufficient test for a text the parser read as an object.
+
+    With a single ``{``, a single ``}``, no square brackets and the ``}``
+    last (white space aside), the object the parser read is the whole text.
+    Flat usage records all pass it; anything else takes :func:`single_object`.
+    """
+    return (
+        (_count(text, "{") == 1)
+        & (_count(text, "}") == 1)
+        & ~text.contains("[")
+        & ~text.contains("]")
+        & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
     )
 
 
-def message_fields(text: Column) -> Column:
-    """Fields of a message as ``map<string, variant>``; null unless one JSON object."""
-    parsed = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    return F.when(single_object(text), parsed)
+def message_fields(text: Column, parsed: Column | None = None) -> Column:
+    """Fields of a message as ``map<string, variant>``; null unless exactly one JSON object."""
+    p = parsed_object(text) if parsed is None else parsed
+    whole = F.when(_plainly_one_object(text), F.lit(True)).otherwise(single_object(text))
+    return F.when(p.isNotNull() & whole, p)
+
+
+def _all_field_names() -> list[str]:
+    names = ["_t"]
+    for spec in RECORD_FIELDS.values():
+        names += [n for n in spec if n not in names]
+    return names
+
+
+def message_kinds(fields: Column) -> Column:
+    """JSON kind of every known top-level field, as a struct of strings (absent or null read VOID)."""
+    return F.struct(*[_kind(_field(fields, n)).alias(n) for n in _all_field_names()])
+
+
+def _top_kind(kinds: Column, name: str) -> Column:
+    return kinds[name]
+
+
+def _kind_name_ok(k: Column, value: Column, kind: str) -> Column:
+    if kind == TEXT:
+        return k.isin("STRING", "VOID")
+    if kind == LONG:
+        return k.isin("BIGINT", "VOID")
+    if kind == INT:
+        return (k == "VOID") | ((k == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull())
+    if kind == NUMBER:
+        return k.isin("BIGINT", "DOUBLE", "VOID") | k.startswith("DECIMAL")
+    if kind == LINES:
+        return (k == "VOID") | (k.startswith("ARRAY") & _lines_ok(value))
+    raise ValueError(f"unknown field kind {kind}")
+
 
+def message_tag(fields: Column, kinds: Column | None = None) -> Column:
+    """The record type tag of a parsed message, or null when absent or not text."""
+    if kinds is None:
+        return _tag_of(fields)
+    return F.when(_top_kind(kinds, "_t") == "STRING", F.try_variant_get(_field(fields, "_t"), "$", "string"))
 
-def message_tag(fields: Column) -> Column:
-    """The record type tag of a parsed message."""
-    return _tag_of(fields)
 
+def message_reason(
+    text: Column,
+    fields: Column,
+    expected_tag: str,
+    kinds: Column | None = None,
+    tag: Column | None = None,
+) -> Column:
+    """Why a message is rejected on a topic carrying ``expected_tag`` records, or ``ok``.
 
-def message_reason(text: Column, fields: Column, expected_tag: str) -> Column:
-    """Why a message is rejected on a topic carrying ``expected_tag`` records, or ``ok``."""
-    tag = _tag_of(fields)
+    ``kinds`` and ``tag`` may be passed precomputed (see :func:`message_kinds`)
+    so that each field's kind is taken once per message.
+    """
+    kinds = message_kinds(fields) if kinds is None else kinds
+    tag = message_tag(fields, kinds) if tag is None else tag
     kinds_ok = F.lit(False)
     known_ok = F.lit(False)
     for t, spec in RECORD_FIELDS.items():
-        kinds_ok = F.when(tag == t, _all_kinds_ok(fields, spec)).otherwise(kinds_ok)
-        allowed = ["_t", *spec, *IGNORED_FIELDS.get(t, ())]
-        known_ok = F.when(tag == t, _only_fields(fields, allowed)).otherwise(known_ok)
+        ok = F.lit(True)
+        for name, kind in spec.items():
+            ok = ok & _kind_name_ok(_top_kind(kinds, name), _field(fields, name), kind)
+        kinds_ok = F.when(tag == t, ok).otherwise(kinds_ok)
+        allowed = F.array(*[F.lit(a) for a in ["_t", *spec, *IGNORED_FIELDS.get(t, ())]])
+        known_ok = F.when(tag == t, F.size(F.array_except(F.map_keys(fields), allowed)) == 0).otherwise(known_ok)
     return (
         F.when(text.isNull(), F.lit(NULL_VALUE))
         .when(fields.isNull(), F.lit(MALFORMED))
@@ -243,19 +328,26 @@ def parse_messages(df: DataFrame, text_col: str, expected_tag: str) -> DataFrame
 
     Keeps the parsed fields in the working column ``_fields`` for
     :func:`with_decoded`; drop it once decoded.
+
+    The work runs in stages, each a projection whose result later stages
+    reuse: parse, then the one-object check, then the kind of every field,
+    then tag and reason. Spark keeps a non-trivial column that is used more
+    than once as its own projection, so nothing is evaluated twice.
     """
     text = F.col(text_col)
-    parsed = df.withColumn("_fields", message_fields(text))
-    fields = F.col("_fields")
+    keep = [F.col(c) for c in df.columns]
+    parsed = df.select(*keep, parsed_object(text).alias("_parsed"))
+    fields = parsed.select(*keep, message_fields(text, F.col("_parsed")).alias("_fields"))
+    kinds = fields.select(*keep, "_fields", message_kinds(F.col("_fields")).alias("_kinds"))
+    tagged = kinds.select(*keep, "_fields", "_kinds", message_tag(F.col("_fields"), F.col("_kinds")).alias("_tag"))
     # The results leave through a one-row generator: a later filter on
     # ``reason`` then stays above it instead of being pushed down with the
     # whole parse inlined, which would parse every message twice.
     result = F.struct(
-        message_reason(text, fields, expected_tag).alias("reason"),
-        message_tag(fields).alias("tag"),
-        fields.alias("_fields"),
+        message_reason(text, F.col("_fields"), expected_tag, F.col("_kinds"), F.col("_tag")).alias("reason"),
+        F.col("_tag").alias("tag"),
     )
-    return parsed.select(*[F.col(c) for c in df.columns], F.inline(F.array(result)))
+    return tagged.select(*keep, "_fields", F.inline(F.array(result)))
 
 
 def with_decoded(parsed: DataFrame, tags: tuple[str, ...] = (TAG_REPORT,)) -> DataFrame:
