@@ -33,16 +33,32 @@ def with_stream_time(
     partition_col: str = "partition",
     offset_col: str = "offset",
     offsets_per_chunk: int = DEFAULT_OFFSETS_PER_CHUNK,
+    drop_copies: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
-    """Add ``stream_ms``: the partition's stream time at each record."""
+    """Add ``stream_ms``: the partition's stream time at each record.
+
+    With ``drop_copies``, repeated rows (copies of a frame) are removed in
+    the same shuffle that groups records by (partition, chunk): copies share
+    both, so one exchange serves the copy removal, the window and the chunk
+    maxima. With ``materialize`` (the default) the windowed rows are
+    checkpointed under ``spark.checkpoint.dir`` before their two uses.
+    """
     chunk = F.floor(F.col(offset_col) / F.lit(offsets_per_chunk)).cast("bigint")
+    chunked = records.withColumn("_chunk", chunk)
+    if drop_copies:
+        chunked = chunked.repartition(partition_col, "_chunk").distinct()
     within = Window.partitionBy(partition_col, "_chunk").orderBy(offset_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = records.withColumn("_chunk", chunk).withColumn(
-        "_local_max", F.max(event_col).over(within)
-    )
-    chunk_max = local.groupBy(partition_col, "_chunk").agg(F.max(event_col).alias("_chunk_max"))
+    local = chunked.withColumn("_local_max", F.max(event_col).over(within))
+    if materialize:
+        # Both the chunk maxima and the final join read these rows; writing
+        # them once to the shared checkpoint folder keeps the upstream parse
+        # from running twice and keeps the (partition, chunk) partitioning.
+        local = local.checkpoint(eager=True)
+    # Taken from the window output, so this aggregation reuses its partitioning.
+    chunk_max = local.groupBy(partition_col, "_chunk").agg(F.max("_local_max").alias("_chunk_max"))
     earlier = Window.partitionBy(partition_col).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -67,7 +83,8 @@ def mark_late(
     event_col: str = "event_ms",
     period_end_col: str = "period_end",
     offsets_per_chunk: int = DEFAULT_OFFSETS_PER_CHUNK,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``stream_ms`` and ``late`` for the given grace."""
-    timed = with_stream_time(records, event_col, offsets_per_chunk=offsets_per_chunk)
+    timed = with_stream_time(records, event_col, offsets_per_chunk=offsets_per_chunk, drop_copies=drop_copies)
     return timed.withColumn("late", late_flag(grace_ms, period_end_col))

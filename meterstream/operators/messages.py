@@ -41,50 +41,56 @@ def message_reasons(frames: DataFrame, expected_tag: str) -> DataFrame:
     return once_per_frame(parsed.select("topic", "partition", "offset", "broker_ms", "key", "reason"))
 
 
-def decoded_usage(frames: DataFrame) -> DataFrame:
-    """Every distinct usage frame with reason and decoded usage fields.
+def decoded_usage(frames: DataFrame, drop_copies: bool = True, with_value: bool = False) -> DataFrame:
+    """Every usage frame with reason and decoded usage fields.
 
     Columns: topic, partition, offset, broker_ms, key, reason, orgId, project,
-    timestamp, recordNumber, bytesNumber. Fields are null unless reason is ok.
+    timestamp, recordNumber, bytesNumber (and the value text with
+    ``with_value``). Fields are null unless reason is ok. Without
+    ``drop_copies`` the caller removes copies of a frame itself.
     """
     parsed = parsed_frames(frames, TAG_REPORT)
     decoded = tj.with_decoded(parsed, (TAG_REPORT,))
     ok = F.col("reason") == tj.OK
-    return once_per_frame(
-        decoded.select(
-            "topic",
-            "partition",
-            "offset",
-            "broker_ms",
-            "key",
-            "reason",
-            *[F.when(ok, F.col(c)).alias(c) for c in ("orgId", "project", "timestamp", "recordNumber", "bytesNumber")],
-        )
+    out = decoded.select(
+        "topic",
+        "partition",
+        "offset",
+        "broker_ms",
+        "key",
+        "reason",
+        *[F.when(ok, F.col(c)).alias(c) for c in ("orgId", "project", "timestamp", "recordNumber", "bytesNumber")],
+        *(["value"] if with_value else []),
     )
+    return once_per_frame(out) if drop_copies else out
 
 
-def accepted_usage(frames: DataFrame) -> DataFrame:
+def accepted_usage(frames: DataFrame, drop_copies: bool = True, with_value: bool = False) -> DataFrame:
     """Accepted usage records with a non-null key (the input of the usage job).
 
     Columns: key, partition, offset, broker_ms, orgId, project, timestamp,
-    recordNumber, bytesNumber. Messages re-sent at other offsets stay
-    separate records.
+    recordNumber, bytesNumber (and value with ``with_value``). Messages
+    re-sent at other offsets stay separate records. Without ``drop_copies``
+    the caller must remove copies of a frame (rows repeating topic,
+    partition and offset), for instance inside a shuffle it needs anyway.
     """
-    return (
-        decoded_usage(frames)
-        .where((F.col("reason") == tj.OK) & F.col("key").isNotNull())
-        .select(
-            "key",
-            "partition",
-            "offset",
-            "broker_ms",
-            "orgId",
-            "project",
-            "timestamp",
-            "recordNumber",
-            "bytesNumber",
-        )
+    decoded = decoded_usage(frames, drop_copies=False, with_value=with_value)
+    accepted = decoded.where((F.col("reason") == tj.OK) & F.col("key").isNotNull()).select(
+        "topic",
+        "key",
+        "partition",
+        "offset",
+        "broker_ms",
+        "orgId",
+        "project",
+        "timestamp",
+        "recordNumber",
+        "bytesNumber",
+        *(["value"] if with_value else []),
     )
+    if drop_copies:
+        accepted = once_per_frame(accepted)
+    return accepted.drop("topic")
 
 
 def decoded_reports(frames: DataFrame) -> DataFrame:

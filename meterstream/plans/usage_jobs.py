@@ -272,8 +272,9 @@ def hourly_usage_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _late_marked(spark: SparkSession, tables_dir: str, grace_ms: int = 0) -> DataFrame:
-    records = usage.with_period(_accepted(spark, tables_dir), PERIOD_MS)
-    return lateness.mark_late(records, grace_ms)
+    frames = _usage_frames(spark, tables_dir)
+    records = usage.with_period(messages.accepted_usage(frames, drop_copies=False), PERIOD_MS)
+    return lateness.mark_late(records, grace_ms, drop_copies=True)
 
 
 def usage_reports_late_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,8 +362,9 @@ def late_with_grace(spark: SparkSession, tables_dir: str, grace_ms: int = MERGE_
 
 def late_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records lost as late per partition and hour, at grace 0 and at 30 s."""
-    records = usage.with_period(_accepted(spark, tables_dir), PERIOD_MS)
-    timed = lateness.with_stream_time(records)
+    frames = _usage_frames(spark, tables_dir)
+    records = usage.with_period(messages.accepted_usage(frames, drop_copies=False), PERIOD_MS)
+    timed = lateness.with_stream_time(records, drop_copies=True)
     late0 = lateness.late_flag(0)
     late30 = lateness.late_flag(MERGE_GRACE_MS)
     return (
@@ -437,18 +439,17 @@ def key_collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usage messages delivered more than once at different offsets, and the units billed twice."""
-    decoded = messages.decoded_usage(_usage_frames(spark, tables_dir))
-    records = decoded.where((F.col("reason") == tj.OK) & F.col("key").isNotNull())
-    frames = _usage_frames(spark, tables_dir).select(
-        "topic", "partition", "offset", F.col("value").cast("string").alias("value")
-    )
-    # Value text of each accepted record: join on frame id. Both sides are
-    # keyed by (topic, partition, offset), which spreads evenly.
-    with_value = records.join(once_per_frame(frames), ["topic", "partition", "offset"])
-    grouped = with_value.groupBy("partition", "key", "value").agg(
+    """Usage messages delivered more than once at different offsets, and the units billed twice.
+
+    Copies of one frame are removed first (hash on the frame id); the
+    remaining deliveries of one message are then counted per
+    (partition, key, value text) with a map-side combine, so even a message
+    repeated very many times ships one partial count per task.
+    """
+    records = messages.accepted_usage(_usage_frames(spark, tables_dir), with_value=True)
+    grouped = records.groupBy("partition", "key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first(billable_units("recordNumber", "bytesNumber")).alias("units"),
+        F.max(billable_units("recordNumber", "bytesNumber")).alias("units"),
     )
     return grouped.where(F.col("copies") >= 2).select(
         "partition",
