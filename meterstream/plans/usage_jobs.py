@@ -277,13 +277,17 @@ def _late_marked(spark: SparkSession, tables_dir: str, grace_ms: int = 0) -> Dat
     return lateness.mark_late(records, grace_ms, drop_copies=True)
 
 
-def usage_reports_late_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usage reports leaving out records whose period had closed in their partition."""
-    on_time = _late_marked(spark, tables_dir, 0).where(~F.col("late"))
+def _late_rule_reports(marked: DataFrame) -> DataFrame:
+    on_time = marked.where(~F.col("late"))
     totals = usage.window_totals(on_time, PERIOD_MS, with_period_done=True)
     return usage.period_reports(usage.usage_lines(totals), PRODUCT_ID)
 
 
+def usage_reports_late_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage reports leaving out records whose period had closed in their partition."""
+    return _late_rule_reports(_late_marked(spark, tables_dir, 0))
+
+
 def usage_reports_from_records(spark: SparkSession, tables_dir: str, period_ms: int = PERIOD_MS) -> DataFrame:
     """Usage reports straight from the typed usage-record table.
 
@@ -385,12 +389,16 @@ def units_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reported units are the usage lines of the late-rule reports, summed per
     hour of period end, so the check covers the stage 1 and stage 2 path.
     """
-    marked = _late_marked(spark, tables_dir, 0).withColumn("hour_start", period_start("period_end", HOUR_MS))
-    inputs = marked.groupBy("hour_start").agg(
-        F.sum("units").alias("input_units"),
-        F.coalesce(F.sum(F.when(F.col("late"), F.col("units"))), F.lit(0).cast("bigint")).alias("late_units"),
+    marked = _late_marked(spark, tables_dir, 0)
+    inputs = (
+        marked.withColumn("hour_start", period_start("period_end", HOUR_MS))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("units").alias("input_units"),
+            F.coalesce(F.sum(F.when(F.col("late"), F.col("units"))), F.lit(0).cast("bigint")).alias("late_units"),
+        )
     )
-    reports = usage_reports_late_rule(spark, tables_dir)
+    reports = _late_rule_reports(marked)
     lines = reports.select(
         "statistic_time",
         F.explode(F.from_json("report", f"array<struct<reportList:array<{usage_line_ddl()}>>>")).alias("r"),

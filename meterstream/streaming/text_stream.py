@@ -18,7 +18,7 @@ from meterstream.operators import text as T
 from meterstream.session import new_run_dir
 from meterstream.sources import sinks
 from meterstream.sources.frames import text_records
-from meterstream.streaming.usage_stream import _run_to_end, read_frames_stream
+from meterstream.streaming.runs import read_frames_stream, run_to_end, write_batch_once
 
 
 def pipe_records(frames: DataFrame) -> DataFrame:
@@ -30,14 +30,10 @@ def pipe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward every text record unchanged; returns the output folder's records."""
     run_dir = new_run_dir(spark, "pipe_stream")
     frames = read_frames_stream(spark, tables_dir, TEXT_FRAMES)
-    _run_to_end(pipe_records(frames), f"{run_dir}/out", f"{run_dir}/checkpoint")
+    run_to_end(pipe_records(frames), f"{run_dir}/out", f"{run_dir}/checkpoint")
     return spark.read.parquet(f"{run_dir}/out").select("key", "value")
 
 
-def _write_batch_once(batch: DataFrame, batch_id: int, output_dir: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
-
-
 def mirror_topic(frames: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
     """Mirror a topic's records unchanged, before any decoding, bad messages included.
 
@@ -48,7 +44,7 @@ def mirror_topic(frames: DataFrame, output_dir: str, checkpoint_dir: str) -> Non
 
     def write(batch: DataFrame, batch_id: int) -> None:
         once = batch.select("topic", "partition", "offset", "key", "value").distinct()
-        _write_batch_once(once.select("key", "value"), batch_id, output_dir)
+        write_batch_once(once.select("key", "value"), batch_id, output_dir)
 
     (
         frames.writeStream.foreachBatch(write)
@@ -70,7 +66,7 @@ def line_split_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each streamed line becomes one record per word, keys kept."""
     run_dir = new_run_dir(spark, "line_split_stream")
     words = T.tokens(text_records(read_frames_stream(spark, tables_dir, TEXT_FRAMES)), lower=False)
-    _run_to_end(words.select("partition", "offset", "pos", "key", "word"), f"{run_dir}/out", f"{run_dir}/checkpoint")
+    run_to_end(words.select("partition", "offset", "pos", "key", "word"), f"{run_dir}/out", f"{run_dir}/checkpoint")
     return spark.read.parquet(f"{run_dir}/out")
 
 
@@ -99,7 +95,7 @@ def run_word_count(
             sinks.long_be_bytes(F.col("count")).alias("value"),
             "count",
         )
-        _write_batch_once(changed, batch_id, changelog_dir)
+        write_batch_once(changed, batch_id, changelog_dir)
 
     (
         running_counts(frames)
@@ -114,7 +110,8 @@ def run_word_count(
 
 def read_changelog(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """All published word totals: label, batch, word, key, value, count."""
-    return spark.read.parquet(changelog_dir).select("label", "batch", "word", "key", "value", "count")
+    schema = "label string, batch bigint, word string, key binary, value binary, count bigint"
+    return spark.read.schema(schema).parquet(changelog_dir)
 
 
 def latest_counts(changelog: DataFrame) -> DataFrame:

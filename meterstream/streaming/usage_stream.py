@@ -30,32 +30,15 @@ from meterstream.config import MERGE_GRACE_MS, PERIOD_MS, PRODUCT_ID, TAG_REPORT
 from meterstream.functions import tagged_json as tj
 from meterstream.functions.units import billable_units
 from meterstream.operators import messages
-from meterstream.operators.usage import arrival_order, line_struct, sorted_lines
-from meterstream.schemas import FRAME_SCHEMA
+from meterstream.operators.usage import arrival_order, merge_lines, sorted_lines
 from meterstream.session import new_run_dir
 from meterstream.sources import sinks
+from meterstream.streaming.runs import read_frames_stream, run_to_end, write_batch_once
 
 BROKER_TIME = "broker"
 PROCESSING_TIME = "processing"
 
 
-def read_frames_stream(
-    spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A folder of Parquet topic exports as a stream of frames.
-
-    With ``table``, only ``<table>.parquet`` files of the folder are read.
-    """
-    reader = spark.readStream.schema(FRAME_SCHEMA)
-    if table:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-    else:
-        reader = reader.option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
 def _ms(duration_ms: int) -> str:
     return f"{int(duration_ms)} milliseconds"
 
@@ -142,7 +125,7 @@ def report_stream(
     product_id: int = PRODUCT_ID,
     time_source: str = BROKER_TIME,
 ) -> DataFrame:
-    """The usage job as one streaming DataFrame of (statistic_time, report)."""
+    """The usage job as one streaming DataFrame of (statistic_time, report), both stages in state."""
     merged = second_stage(first_stage(accepted_stream(frames, grace_ms, time_source), period_ms), period_ms)
     return merged.select(
         F.col("period_end").alias("statistic_time"),
@@ -150,16 +133,17 @@ def report_stream(
     )
 
 
-def _run_to_end(df: DataFrame, output_dir: str, checkpoint_dir: str, mode: str = "append") -> None:
-    query = (
-        df.writeStream.format("parquet")
-        .outputMode(mode)
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+def closed_lines(frames: DataFrame, period_ms: int, grace_ms: int, time_source: str) -> DataFrame:
+    """Stage 1 as a stream of closed usage lines: period_end and the five line fields."""
+    totals = first_stage(accepted_stream(frames, grace_ms, time_source), period_ms)
+    return totals.select(
+        F.unix_millis(F.col("window.end")).alias("period_end"),
+        F.col("last.orgId").alias("ouId"),
+        F.lit(None).cast("string").alias("instanceId"),
+        F.col("last.project").alias("propertyName"),
+        F.col("units").cast("double").alias("usage"),
+        F.lit(None).cast("double").alias("quota"),
     )
-    query.awaitTermination()
 
 
 def run_usage_report_stream(
@@ -168,21 +152,44 @@ def run_usage_report_stream(
     period_ms: int = PERIOD_MS,
     grace_ms: int = MERGE_GRACE_MS,
     time_source: str = BROKER_TIME,
+    product_id: int = PRODUCT_ID,
 ) -> None:
     """Process all available frames: reports as null-key records, rejects to quarantine.
 
+    Stage 1 keeps its totals in the state store and emits a (key, period)
+    line once the watermark passes the period end. All lines of a period
+    close in the same micro-batch, so stage 2 merges them inside that batch
+    with no state of its own and writes the batch's reports to the batch's
+    own folder (rewritten only if Spark replays that very batch).
+
     ``run_dir`` holds ``reports/``, ``quarantine/`` and their checkpoints; a
     second call on the same ``run_dir`` resumes from the checkpoints and
     processes only new frames.
     """
-    reports = report_stream(frames, period_ms, grace_ms, time_source=time_source)
-    _run_to_end(sinks.reports_as_records(reports), f"{run_dir}/reports", f"{run_dir}/checkpoints/reports")
-    _run_to_end(rejected_stream(frames), f"{run_dir}/quarantine", f"{run_dir}/checkpoints/quarantine")
+    reports_dir = f"{run_dir}/reports"
+
+    def write_reports(lines: DataFrame, batch_id: int) -> None:
+        merged = merge_lines(lines)
+        reports = merged.select(
+            F.col("period_end").alias("statistic_time"),
+            tj.render_report(F.lit(product_id), F.lit(None), F.col("period_end"), F.col("lines")).alias("report"),
+        )
+        write_batch_once(sinks.reports_as_records(reports), batch_id, reports_dir)
+
+    (
+        closed_lines(frames, period_ms, grace_ms, time_source)
+        .writeStream.foreachBatch(write_reports)
+        .option("checkpointLocation", f"{run_dir}/checkpoints/reports")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    run_to_end(rejected_stream(frames), f"{run_dir}/quarantine", f"{run_dir}/checkpoints/quarantine")
 
 
 def read_reports(spark: SparkSession, run_dir: str) -> DataFrame:
     """Reports written by :func:`run_usage_report_stream`, as (statistic_time, report)."""
-    written = spark.read.parquet(f"{run_dir}/reports")
+    written = spark.read.schema("key binary, value binary, statistic_time bigint").parquet(f"{run_dir}/reports")
     return written.select("statistic_time", F.col("value").cast("string").alias("report"))
 
 
@@ -205,7 +212,7 @@ def chained_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.aggregate("lines", F.lit(0.0), lambda acc, x: acc + x["usage"]).alias("usage"),
         F.to_json("lines").alias("lines"),
     )
-    _run_to_end(out, f"{run_dir}/out", f"{run_dir}/checkpoint")
+    run_to_end(out, f"{run_dir}/out", f"{run_dir}/checkpoint")
     return spark.read.parquet(f"{run_dir}/out")
 
 
@@ -225,7 +232,7 @@ def first_stage_results(records: DataFrame, period_ms: int = PERIOD_MS) -> DataF
 def run_final_results(frames: DataFrame, run_dir: str, period_ms: int = PERIOD_MS, grace_ms: int = 0) -> None:
     """Stage 1 alone, emitting each (key, period) total once after its period closes."""
     totals = first_stage_results(accepted_stream(frames, grace_ms), period_ms)
-    _run_to_end(totals, f"{run_dir}/out", f"{run_dir}/checkpoint")
+    run_to_end(totals, f"{run_dir}/out", f"{run_dir}/checkpoint")
 
 
 def final_results_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,5 +285,5 @@ def processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         "broker_ms",
         F.unix_millis(F.current_timestamp()).alias("processing_ms"),
     )
-    _run_to_end(stamped, f"{run_dir}/out", f"{run_dir}/checkpoint")
+    run_to_end(stamped, f"{run_dir}/out", f"{run_dir}/checkpoint")
     return spark.read.parquet(f"{run_dir}/out")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterstream.plans import text_jobs as T
 from meterstream.session import new_run_dir
 from meterstream.streaming import text_stream as TS
+from meterstream.streaming import runs as R
 from meterstream.streaming import usage_stream as S
 from tests import brute
 from tests.conftest import read_rows
@@ -50,12 +51,12 @@ def test_usage_stream_restart_gives_same_output(spark, tables):
     ms = F.unix_millis("timestamp")
     middle = frames.select(F.percentile_approx(ms, 0.5, 1_000_000).alias("m")).first().m
     frames.where(ms <= middle).write.parquet(f"{source}/a")
-    S.run_usage_report_stream(S.read_frames_stream(spark, source), run_dir)
+    S.run_usage_report_stream(R.read_frames_stream(spark, source), run_dir)
     first = spark.read.parquet(f"{run_dir}/reports").count()
     frames.where(ms > middle).write.parquet(f"{source}/b")
-    S.run_usage_report_stream(S.read_frames_stream(spark, source), run_dir)
+    S.run_usage_report_stream(R.read_frames_stream(spark, source), run_dir)
     # A third run finds no new input and must change nothing.
-    S.run_usage_report_stream(S.read_frames_stream(spark, source), run_dir)
+    S.run_usage_report_stream(R.read_frames_stream(spark, source), run_dir)
     written = spark.read.parquet(f"{run_dir}/reports").count()
     resumed = {r.statistic_time: json.loads(r.report) for r in S.read_reports(spark, run_dir).collect()}
     assert 0 < first < written
@@ -65,7 +66,7 @@ def test_usage_stream_restart_gives_same_output(spark, tables):
 
 def test_final_results_and_held_state_cover_batch(spark, tables, broker_records):
     run_dir = new_run_dir(spark, "final_results_test")
-    S.run_final_results(S.read_frames_stream(spark, tables, "usage_frames"), run_dir)
+    S.run_final_results(R.read_frames_stream(spark, tables, "usage_frames"), run_dir)
     emitted = {(r.key, r.period_end): (r.units, r.bytes) for r in spark.read.parquet(f"{run_dir}/out").collect()}
     held = {(r.key, r.period_end): (r.units, r.bytes) for r in S.held_window_state(spark, f"{run_dir}/checkpoint").collect()}
     batch = {g: (t["units"], t["bytes"]) for g, t in brute.window_totals(broker_records).items()}
@@ -97,9 +98,9 @@ def test_word_count_resumes_across_runs(spark, tables):
     frames = spark.read.parquet(f"{tables}/text_frames.parquet")
     middle = frames.approxQuantile("offset", [0.5], 0.0)[0]
     frames.where(F.col("offset") <= middle).write.parquet(f"{run_dir}/src/a")
-    TS.run_word_count(S.read_frames_stream(spark, f"{run_dir}/src"), f"{run_dir}/log", f"{run_dir}/cp", label="a")
+    TS.run_word_count(R.read_frames_stream(spark, f"{run_dir}/src"), f"{run_dir}/log", f"{run_dir}/cp", label="a")
     frames.where(F.col("offset") > middle).write.parquet(f"{run_dir}/src/b")
-    TS.run_word_count(S.read_frames_stream(spark, f"{run_dir}/src"), f"{run_dir}/log", f"{run_dir}/cp", label="b")
+    TS.run_word_count(R.read_frames_stream(spark, f"{run_dir}/src"), f"{run_dir}/log", f"{run_dir}/cp", label="b")
     log = TS.read_changelog(spark, f"{run_dir}/log")
     latest = {r.word: r["count"] for r in TS.latest_counts(log).collect()}
     assert latest == {r.word: r["count"] for r in T.word_count(spark, tables).collect()}

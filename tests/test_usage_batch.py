@@ -81,3 +81,13 @@ def test_bad_message_summary_counts_rejects(spark, tables, frames):
             ms = brute.broker_ms(r)
             want[(ms - ms % 3_600_000, reason)] += 1
     assert got == dict(want)
+
+
+def test_quarantine_keeps_rejected_frames_with_reason(spark, tables, frames):
+    got = Counter((r.partition, r.offset, bytes(r.value) if r.value is not None else None, r.reason) for r in U.quarantine(spark, tables).collect())
+    want = Counter()
+    for r in brute.frames_once(frames):
+        reason = brute.reason(r["value"])
+        if reason not in ("ok", "null_value"):
+            want[(r["partition"], r["offset"], r["value"], reason)] += 1
+    assert got == want
