@@ -79,5 +79,6 @@ def millis_text(ms: Column | str) -> Column:
 
 
 def utc_day(ms: Column | str) -> Column:
-    """UTC date of an epoch-ms time as yyyy-MM-dd."""
-    return F.date_format(F.timestamp_millis(_c(ms)), "yyyy-MM-dd")
+    """UTC date of an epoch-ms time as yyyy-MM-dd, whatever the session time zone."""
+    days = F.floor(_c(ms).cast("bigint") / F.lit(86_400_000)).cast("int")
+    return F.date_from_unix_date(days).cast("string")
