@@ -287,6 +287,10 @@ def _get(fields: Column, name: str, sql_type: str) -> Column:
     return F.try_variant_get(_field(fields, name), "$", sql_type)
 
 
+def _path(message: Column, name: str, sql_type: str) -> Column:
+    return F.try_variant_get(message, f"$.{name}", sql_type)
+
+
 def decode_line(line: Column) -> Column:
     """One usage line map as ``struct<ouId, instanceId, propertyName, usage, quota>``."""
     return F.struct(
@@ -298,65 +302,105 @@ def decode_line(line: Column) -> Column:
     )
 
 
-def decoded_columns(fields: Column) -> dict[str, Column]:
-    """Typed fields of all three record types from a validated message.
+def decoded_columns(message: Column) -> dict[str, Column]:
+    """Typed fields of all three record types from a validated message (a VARIANT).
 
     Absent counters of a usage record read 0, as a primitive long would;
     other absent fields read null. Lines keep their message order.
     """
-    maps = _line_maps(_field(fields, "reportList"))
-    return {
-        "orgId": _get(fields, "orgId", "string"),
-        "project": _get(fields, "project", "string"),
-        "timestamp": _get(fields, "timestamp", "bigint"),
-        "recordNumber": _get(fields, "recordNumber", "bigint"),
-        "bytesNumber": _get(fields, "bytesNumber", "bigint"),
-        "ouId": _get(fields, "ouId", "string"),
-        "instanceId": _get(fields, "instanceId", "string"),
-        "propertyName": _get(fields, "propertyName", "string"),
-        "usage": _get(fields, "usage", "double"),
-        "quota": _get(fields, "quota", "double"),
-        "productId": _get(fields, "productId", "int"),
-        "suitId": _get(fields, "suitId", "int"),
-        "statisticTime": _get(fields, "statisticTime", "bigint"),
-        "reportList": F.transform(maps, decode_line),
+    maps = F.try_variant_get(message, "$.reportList", "array<map<string,variant>>")
+    names = {
+        "orgId": "string",
+        "project": "string",
+        "timestamp": "bigint",
+        "recordNumber": "bigint",
+        "bytesNumber": "bigint",
+        "ouId": "string",
+        "instanceId": "string",
+        "propertyName": "string",
+        "usage": "double",
+        "quota": "double",
+        "productId": "int",
+        "suitId": "int",
+        "statisticTime": "bigint",
     }
+    cols = {name: _path(message, name, t) for name, t in names.items()}
+    cols["reportList"] = F.transform(maps, decode_line)
+    return cols
+
+
+# The kinds a plain usage record shows in ``schema_of_variant``: the tag, then
+# any of its five fields, each of its own kind or null. Variant objects list
+# their fields sorted by name.
+_PLAIN_SCHEMA = {
+    TAG_REPORT: (
+        r"^OBJECT<_t: STRING(, bytesNumber: (BIGINT|VOID))?(, orgId: (STRING|VOID))?"
+        r"(, project: (STRING|VOID))?(, recordNumber: (BIGINT|VOID))?(, timestamp: (BIGINT|VOID))?>$"
+    ),
+}
+
+
+def _plainly_acceptable(text: Column, parsed: Column, expected_tag: str) -> Column:
+    """Cheap sufficient test that a message is ``ok``, for the common shape of a topic.
+
+    One ``schema_of_variant`` over the whole message gives every field with
+    its kind; a single pattern then accepts the usual record. Anything else
+    goes through the field-by-field rules.
+    """
+    pattern = _PLAIN_SCHEMA.get(expected_tag)
+    if pattern is None:
+        return F.lit(False)
+    return F.coalesce(
+        _plainly_one_object(text)
+        & F.schema_of_variant(parsed).rlike(pattern)
+        & (F.try_variant_get(parsed, "$._t", "string") == F.lit(expected_tag)),
+        F.lit(False),
+    )
 
 
 def parse_messages(df: DataFrame, text_col: str, expected_tag: str) -> DataFrame:
     """Add ``reason`` and ``tag`` for the message text in ``text_col``.
 
-    Keeps the parsed fields in the working column ``_fields`` for
+    Keeps the parsed message in the working column ``_v`` (a VARIANT) for
     :func:`with_decoded`; drop it once decoded.
 
     The work runs in stages, each a projection whose result later stages
-    reuse: parse, then the one-object check, then the kind of every field,
-    then tag and reason. Spark keeps a non-trivial column that is used more
-    than once as its own projection, so nothing is evaluated twice.
+    reuse: parse; a cheap test that accepts the usual record at once; and,
+    only for the other messages, the one-object check, the kind of every
+    field, and tag and reason by the full rules. Spark keeps a non-trivial
+    column that is used more than once as its own projection, so nothing is
+    evaluated twice.
     """
     text = F.col(text_col)
     keep = [F.col(c) for c in df.columns]
-    parsed = df.select(*keep, parsed_object(text).alias("_parsed"))
-    fields = parsed.select(*keep, message_fields(text, F.col("_parsed")).alias("_fields"))
-    kinds = fields.select(*keep, "_fields", message_kinds(F.col("_fields")).alias("_kinds"))
-    tagged = kinds.select(*keep, "_fields", "_kinds", message_tag(F.col("_fields"), F.col("_kinds")).alias("_tag"))
+    parsed = df.select(*keep, F.try_parse_json(text).alias("_v"))
+    plain = parsed.select(*keep, "_v", _plainly_acceptable(text, F.col("_v"), expected_tag).alias("_plain"))
+    as_map = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+    fields = plain.select(
+        *keep, "_v", "_plain", F.when(~F.col("_plain"), message_fields(text, as_map)).alias("_fields")
+    )
+    kinds = fields.select(
+        *keep, "_v", "_plain", "_fields", F.when(F.col("_fields").isNotNull(), message_kinds(F.col("_fields"))).alias("_kinds")
+    )
+    tag = F.when(F.col("_plain"), F.lit(expected_tag)).otherwise(message_tag(F.col("_fields"), F.col("_kinds")))
+    tagged = kinds.select(*keep, "_v", "_plain", "_fields", "_kinds", tag.alias("_tag"))
     # The results leave through a one-row generator: a later filter on
     # ``reason`` then stays above it instead of being pushed down with the
     # whole parse inlined, which would parse every message twice.
-    result = F.struct(
-        message_reason(text, F.col("_fields"), expected_tag, F.col("_kinds"), F.col("_tag")).alias("reason"),
-        F.col("_tag").alias("tag"),
+    reason = F.when(F.col("_plain"), F.lit(OK)).otherwise(
+        message_reason(text, F.col("_fields"), expected_tag, F.col("_kinds"), F.col("_tag"))
     )
-    return tagged.select(*keep, "_fields", F.inline(F.array(result)))
+    result = F.struct(reason.alias("reason"), F.col("_tag").alias("tag"))
+    return tagged.select(*keep, "_v", F.inline(F.array(result)))
 
 
 def with_decoded(parsed: DataFrame, tags: tuple[str, ...] = (TAG_REPORT,)) -> DataFrame:
-    """Decode the fields of the record types in ``tags``; drop the parsed map.
+    """Decode the fields of the record types in ``tags``; drop the parsed message.
 
     Fields of other types are null. Usage counters of a ``report`` read 0
     when absent.
     """
-    cols = decoded_columns(F.col("_fields"))
+    cols = decoded_columns(F.col("_v"))
     wanted: list[str] = []
     for t in tags:
         wanted += [f for f in RECORD_FIELDS[t] if f not in wanted]
@@ -370,7 +414,7 @@ def with_decoded(parsed: DataFrame, tags: tuple[str, ...] = (TAG_REPORT,)) -> Da
                 if len(tags) > 1:
                     c = F.when(F.col("tag") == t, c)
                 out[name] = c
-    return parsed.withColumns(out).drop("_fields")
+    return parsed.withColumns(out).drop("_v")
 
 
 # ---------------------------------------------------------------- encoding

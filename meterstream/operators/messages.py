@@ -21,7 +21,7 @@ ALL_TAGS = (TAG_REPORT, TAG_REPORT_DTO, TAG_INSTANCE_DTO)
 def parsed_frames(frames: DataFrame, expected_tag: str) -> DataFrame:
     """Frames with key and value text, broker_ms, reason and tag, plus the parsed map.
 
-    The parsed map stays in ``_fields`` for :func:`meterstream.functions.tagged_json.with_decoded`.
+    The parsed message stays in ``_v`` for :func:`meterstream.functions.tagged_json.with_decoded`.
     Copies of a frame are not removed here.
     """
     text = frames.select(
