@@ -85,58 +85,35 @@ def _kind(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
 
 
-def _kind_ok(value: Column, kind: str) -> Column:
-    k = _kind(value)
-    if kind == TEXT:
-        return k.isin("STRING", "VOID")
-    if kind == LONG:
-        return k.isin("BIGINT", "VOID")
-    if kind == INT:
-        return (k == "VOID") | ((k == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull())
-    if kind == NUMBER:
-        return k.isin("BIGINT", "DOUBLE", "VOID") | k.startswith("DECIMAL")
-    if kind == LINES:
-        return _lines_ok(value)
-    raise ValueError(f"unknown field kind {kind}")
-
-
 def _tag_of(fields: Column) -> Column:
     """The ``_t`` text of a message, or null when absent or not text."""
     t = _field(fields, "_t")
     return F.when(_kind(t) == "STRING", F.try_variant_get(t, "$", "string"))
 
 
-def _only_fields(fields: Column, allowed: list[str] | tuple[str, ...]) -> Column:
-    allowed_arr = F.array(*[F.lit(a) for a in allowed])
-    return F.forall(F.map_keys(fields), lambda k: F.array_contains(allowed_arr, k))
-
-
-def _all_kinds_ok(fields: Column, spec: dict[str, str]) -> Column:
-    ok = F.lit(True)
-    for name, kind in spec.items():
-        ok = ok & _kind_ok(_field(fields, name), kind)
-    return ok
+# A number field may hold an integer, a decimal or a double; null is allowed.
+_NUMBER_KIND = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)"
+_TEXT_KIND = r"(STRING|VOID)"
+# Kinds of a report's line list as ``schema_of_variant`` shows it: the kinds
+# of all lines merged (conflicting kinds merge to VARIANT), fields sorted by
+# name. Each line may hold only the tag and the five line fields.
+_LINES_SCHEMA = (
+    r"^ARRAY<(VOID|OBJECT<_t: STRING"
+    rf"(, instanceId: {_TEXT_KIND})?(, ouId: {_TEXT_KIND})?(, propertyName: {_TEXT_KIND})?"
+    rf"(, quota: {_NUMBER_KIND})?(, usage: {_NUMBER_KIND})?>)>$"
+)
 
 
-def _line_maps(report_list: Column) -> Column:
-    return F.try_variant_get(report_list, "$", "array<map<string,variant>>")
+def _lines_ok(report_list: Column, kind: Column | None = None) -> Column:
+    """A report's line list: null, or an array of tagged usage lines with fields of the right kinds.
 
-
-def _line_ok(line: Column) -> Column:
-    spec = RECORD_FIELDS[TAG_INSTANCE_DTO]
-    return (
-        line.isNotNull()
-        & F.coalesce(_tag_of(line) == TAG_INSTANCE_DTO, F.lit(False))
-        & _only_fields(line, ["_t", *spec])
-        & _all_kinds_ok(line, spec)
-    )
-
-
-def _lines_ok(report_list: Column) -> Column:
-    k = _kind(report_list)
-    maps = _line_maps(report_list)
-    lines_ok = k.startswith("ARRAY") & maps.isNotNull() & F.forall(maps, _line_ok)
-    return (k == "VOID") | F.coalesce(lines_ok, F.lit(False))
+    The merged kinds of all lines are checked at once; only the tag of each
+    line is looked at one by one.
+    """
+    k = _kind(report_list) if kind is None else kind
+    heads = F.try_variant_get(report_list, "$", "array<struct<_t:string>>")
+    tagged = F.forall(heads, lambda x: x.isNotNull() & (x["_t"] == F.lit(TAG_INSTANCE_DTO)))
+    return (k == "VOID") | (k.rlike(_LINES_SCHEMA) & F.coalesce(tagged, F.lit(False)))
 
 
 def _balanced(brackets: Column) -> Column:
@@ -237,7 +214,7 @@ def _kind_name_ok(k: Column, value: Column, kind: str) -> Column:
     if kind == NUMBER:
         return k.isin("BIGINT", "DOUBLE", "VOID") | k.startswith("DECIMAL")
     if kind == LINES:
-        return (k == "VOID") | (k.startswith("ARRAY") & _lines_ok(value))
+        return _lines_ok(value, k)
     raise ValueError(f"unknown field kind {kind}")
 
 
@@ -283,32 +260,16 @@ def message_reason(
     )
 
 
-def _get(fields: Column, name: str, sql_type: str) -> Column:
-    return F.try_variant_get(_field(fields, name), "$", sql_type)
-
-
 def _path(message: Column, name: str, sql_type: str) -> Column:
     return F.try_variant_get(message, f"$.{name}", sql_type)
 
 
-def decode_line(line: Column) -> Column:
-    """One usage line map as ``struct<ouId, instanceId, propertyName, usage, quota>``."""
-    return F.struct(
-        _get(line, "ouId", "string").alias("ouId"),
-        _get(line, "instanceId", "string").alias("instanceId"),
-        _get(line, "propertyName", "string").alias("propertyName"),
-        _get(line, "usage", "double").alias("usage"),
-        _get(line, "quota", "double").alias("quota"),
-    )
-
-
 def decoded_columns(message: Column) -> dict[str, Column]:
     """Typed fields of all three record types from a validated message (a VARIANT).
 
     Absent counters of a usage record read 0, as a primitive long would;
     other absent fields read null. Lines keep their message order.
     """
-    maps = F.try_variant_get(message, "$.reportList", "array<map<string,variant>>")
     names = {
         "orgId": "string",
         "project": "string",
@@ -325,7 +286,7 @@ def decoded_columns(message: Column) -> dict[str, Column]:
         "statisticTime": "bigint",
     }
     cols = {name: _path(message, name, t) for name, t in names.items()}
-    cols["reportList"] = F.transform(maps, decode_line)
+    cols["reportList"] = F.try_variant_get(message, "$.reportList", f"array<{LINE_DDL}>")
     return cols
 
 
@@ -422,10 +383,6 @@ def with_decoded(parsed: DataFrame, tags: tuple[str, ...] = (TAG_REPORT,)) -> Da
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def _typed_null(sql_type: str) -> Column:
-    return F.lit(None).cast(sql_type)
-
-
 def tagged_line(line: Column) -> Column:
     """A usage line struct with its ``instanceDTO`` tag first."""
     return F.struct(
