@@ -69,11 +69,13 @@ def distinct_words_approx(token_rows: DataFrame, rsd: float = 0.01) -> DataFrame
 def heavy_hitters(token_rows: DataFrame, share: float = 0.001) -> DataFrame:
     """Words taking at least ``share`` of all tokens, with their counts.
 
-    Counts come from the distributed histogram, so they are exact; the total
-    is a scalar subquery that Spark evaluates once and inlines.
+    Counts come from the distributed histogram, so they are exact. The
+    histogram (one row per distinct word, far smaller than the text) is
+    checkpointed to the shared folder, and the total is a scalar subquery
+    summing it, so the text is tokenised once.
     """
-    counts = count_words(token_rows)
-    total = token_rows.select(F.count(F.lit(1))).scalar()
+    counts = count_words(token_rows).checkpoint(eager=True)
+    total = counts.select(F.sum("count")).scalar()
     return counts.where(F.col("count") >= total * F.lit(share)).select(
         "word", F.col("count").alias("est_count")
     )
