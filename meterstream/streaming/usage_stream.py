@@ -162,6 +162,7 @@ def run_usage_report_stream(
     with no state of its own and writes the batch's reports to the batch's
     own folder (rewritten only if Spark replays that very batch).
 
+    Rejected frames go to ``quarantine/`` once per frame within a batch.
     ``run_dir`` holds ``reports/``, ``quarantine/`` and their checkpoints; a
     second call on the same ``run_dir`` resumes from the checkpoints and
     processes only new frames.
@@ -184,7 +185,25 @@ def run_usage_report_stream(
         .start()
         .awaitTermination()
     )
-    run_to_end(rejected_stream(frames), f"{run_dir}/quarantine", f"{run_dir}/checkpoints/quarantine")
+    quarantine_dir = f"{run_dir}/quarantine"
+
+    def write_rejected(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch.distinct(), batch_id, quarantine_dir)
+
+    (
+        rejected_stream(frames)
+        .writeStream.foreachBatch(write_rejected)
+        .option("checkpointLocation", f"{run_dir}/checkpoints/quarantine")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def read_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Rejected frames written by :func:`run_usage_report_stream`."""
+    schema = "topic string, partition int, offset bigint, broker_ms bigint, key binary, value binary, reason string"
+    return spark.read.schema(schema).parquet(f"{run_dir}/quarantine")
 
 
 def read_reports(spark: SparkSession, run_dir: str) -> DataFrame:

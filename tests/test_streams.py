@@ -106,3 +106,25 @@ def test_word_count_resumes_across_runs(spark, tables):
     assert latest == {r.word: r["count"] for r in T.word_count(spark, tables).collect()}
     second = log.where(F.col("label") == "b").collect()
     assert all(len(bytes(r.value)) == 8 and int.from_bytes(bytes(r.value), "big") == r["count"] for r in second)
+
+
+def test_chained_stages_agree_with_report_job(spark, tables):
+    """Both stages kept in state give the same periods, lines and usage as the report job."""
+    chained = {r.period_end: (r.line_count, r.usage) for r in S.chained_windows(spark, tables).collect()}
+    reports = {}
+    for r in S.usage_reports_stream(spark, tables).collect():
+        lines = json.loads(r.report)[0]["reportList"]
+        reports[r.statistic_time] = (len(lines), sum(ln["usage"] for ln in lines))
+    assert chained == reports
+
+
+def test_stream_quarantine_holds_every_rejected_frame(spark, tables):
+    run_dir = new_run_dir(spark, "quarantine_test")
+    S.run_usage_report_stream(R.read_frames_stream(spark, tables, "usage_frames"), run_dir)
+    got = Counter((r.partition, r.offset, r.reason) for r in S.read_quarantine(spark, run_dir).collect())
+    want = Counter()
+    for r in brute.frames_once(read_rows(f"{tables}/usage_frames.parquet")):
+        reason = brute.reason(r["value"])
+        if reason not in ("ok", "null_value"):
+            want[(r["partition"], r["offset"], reason)] += 1
+    assert got == want
