@@ -22,24 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterstream.config import BLOCK_BYTES, PERIOD_MS, PRODUCT_ID, TAG_INSTANCE_DTO
+from meterstream.config import BLOCK_BYTES, PERIOD_MS, PRODUCT_ID
 from meterstream.functions import tagged_json as tj
 from meterstream.functions.units import billable_units, event_ms, millis_text, period_end
 
-# Columns of an accepted usage record, as produced by the usage decoder.
-RECORD_COLUMNS = [
-    "key",
-    "partition",
-    "offset",
-    "broker_ms",
-    "orgId",
-    "project",
-    "timestamp",
-    "recordNumber",
-    "bytesNumber",
-]
-
-
 def arrival_order() -> Column:
     """Order of arrival of usage records: broker time, then partition, then offset."""
     return F.struct("broker_ms", "partition", "offset")
@@ -227,21 +213,3 @@ def reports_from_records(
 ) -> DataFrame:
     """The whole usage job over accepted records: stage 1, lines, stage 2, JSON."""
     return period_reports(usage_lines(window_totals(records, period_ms)), product_id)
-
-
-__all__ = [
-    "RECORD_COLUMNS",
-    "TAG_INSTANCE_DTO",
-    "arrival_order",
-    "merge_lines",
-    "merge_reports",
-    "partial_reports",
-    "period_reports",
-    "rekey_by_period",
-    "reports_from_records",
-    "sorted_lines",
-    "usage_lines",
-    "window_sums",
-    "window_totals",
-    "with_period",
-]

@@ -34,6 +34,7 @@ from meterstream.functions.units import (
     utc_day,
 )
 from meterstream.operators import lateness, messages, partials, usage
+from meterstream.schemas import LINE_DDL
 from meterstream.sources.frames import once_per_frame, read_frames, read_table, table_path
 from meterstream.sources import sinks
 
@@ -401,7 +402,7 @@ def units_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = _late_rule_reports(marked)
     lines = reports.select(
         "statistic_time",
-        F.explode(F.from_json("report", f"array<struct<reportList:array<{usage_line_ddl()}>>>")).alias("r"),
+        F.explode(F.from_json("report", f"array<struct<reportList:array<{LINE_DDL}>>>")).alias("r"),
     ).select("statistic_time", F.explode("r.reportList").alias("line"))
     reported = (
         lines.withColumn("hour_start", period_start("statistic_time", HOUR_MS))
@@ -416,10 +417,6 @@ def units_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def usage_line_ddl() -> str:
-    return "struct<ouId:string,instanceId:string,propertyName:string,usage:double,quota:double>"
-
-
 # ------------------------------------------------------------- audits
 
 
