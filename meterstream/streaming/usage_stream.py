@@ -15,9 +15,8 @@ micro-batch and reach stage 2 together, so stage 2 needs no extra wait.
 Records arriving behind the watermark are dropped, as the first stage of the
 usage job drops records whose period has closed.
 
-Copies of a frame in a replayed export are removed with
-``dropDuplicatesWithinWatermark`` on the frame id, which keeps state only
-while the watermark may still accept the frame. All state lives in the
+Copies of a frame in a replayed export are removed by frame id within the
+frame's period window, so that state lives only while the period is open. All state lives in the
 query's checkpoint, so a stopped job resumes where it left off.
 """
 
@@ -37,6 +36,7 @@ from meterstream.streaming.runs import read_frames_stream, run_to_end, write_bat
 
 BROKER_TIME = "broker"
 PROCESSING_TIME = "processing"
+PAYLOAD_TIME = "payload"
 
 
 def _ms(duration_ms: int) -> str:
@@ -48,25 +48,38 @@ def _period(period_ms: int) -> str:
 
 
 def event_time_column(time_source: str) -> Column:
-    """Event time of a streamed usage record: broker time or the wall clock when read."""
+    """Event time of a streamed usage record.
+
+    ``broker``: the frame's broker time; ``processing``: the wall clock of the
+    micro-batch reading it; ``payload``: the device time in the message, else
+    the broker time (as the batch jobs use).
+    """
     if time_source == BROKER_TIME:
         return F.timestamp_millis(F.col("broker_ms"))
     if time_source == PROCESSING_TIME:
         return F.current_timestamp()
+    if time_source == PAYLOAD_TIME:
+        return F.timestamp_millis(F.coalesce(F.col("timestamp"), F.col("broker_ms")))
     raise ValueError(f"unknown time source {time_source}")
 
 
-def accepted_stream(frames: DataFrame, watermark_ms: int, time_source: str = BROKER_TIME) -> DataFrame:
-    """Accepted usage records of a frame stream, with event time ``ts`` and a watermark.
+def accepted_stream(
+    frames: DataFrame, watermark_ms: int, time_source: str = BROKER_TIME, period_ms: int = PERIOD_MS
+) -> DataFrame:
+    """Accepted usage records of a frame stream with event time ``ts``, a watermark and their ``window``.
 
-    Copies of a frame within the watermark are dropped.
+    Copies of a frame are dropped by frame id within their period: the
+    copy-removal state and its late rule both follow the period end, exactly
+    as the window totals do, so the removal never drops a record the totals
+    would still accept, and its state goes when the period closes.
     """
     parsed = tj.with_decoded(messages.parsed_frames(frames, TAG_REPORT), (TAG_REPORT,))
     accepted = parsed.where((F.col("reason") == tj.OK) & F.col("key").isNotNull())
     return (
         accepted.withColumn("ts", event_time_column(time_source))
         .withWatermark("ts", _ms(watermark_ms))
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+        .withColumn("window", F.window("ts", _period(period_ms)))
+        .dropDuplicates(["topic", "partition", "offset", "window"])
         .withColumn("units", billable_units("recordNumber", "bytesNumber"))
     )
 
@@ -85,10 +98,10 @@ def rejected_stream(frames: DataFrame) -> DataFrame:
     )
 
 
-def first_stage(records: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
-    """Stage 1 state: per (key, period) units, bytes and the last arrival's payload."""
+def first_stage(records: DataFrame) -> DataFrame:
+    """Stage 1 state: per (key, period window) units, bytes and the last arrival's payload."""
     last = F.max_by(F.struct("orgId", "project", "timestamp"), arrival_order())
-    return records.groupBy("key", F.window("ts", _period(period_ms))).agg(
+    return records.groupBy("key", "window").agg(
         F.sum("units").alias("units"),
         F.sum("bytesNumber").alias("bytes"),
         last.alias("last"),
@@ -126,7 +139,7 @@ def report_stream(
     time_source: str = BROKER_TIME,
 ) -> DataFrame:
     """The usage job as one streaming DataFrame of (statistic_time, report), both stages in state."""
-    merged = second_stage(first_stage(accepted_stream(frames, grace_ms, time_source), period_ms), period_ms)
+    merged = second_stage(first_stage(accepted_stream(frames, grace_ms, time_source, period_ms)), period_ms)
     return merged.select(
         F.col("period_end").alias("statistic_time"),
         tj.render_report(F.lit(product_id), F.lit(None), F.col("period_end"), F.col("lines")).alias("report"),
@@ -135,7 +148,7 @@ def report_stream(
 
 def closed_lines(frames: DataFrame, period_ms: int, grace_ms: int, time_source: str) -> DataFrame:
     """Stage 1 as a stream of closed usage lines: period_end and the five line fields."""
-    totals = first_stage(accepted_stream(frames, grace_ms, time_source), period_ms)
+    totals = first_stage(accepted_stream(frames, grace_ms, time_source, period_ms))
     return totals.select(
         F.unix_millis(F.col("window.end")).alias("period_end"),
         F.col("last.orgId").alias("ouId"),
@@ -238,9 +251,9 @@ def chained_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------- stage 1 alone
 
 
-def first_stage_results(records: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
+def first_stage_results(records: DataFrame) -> DataFrame:
     """Closed stage 1 totals: key, period_end, units, bytes."""
-    return first_stage(records, period_ms).select(
+    return first_stage(records).select(
         "key",
         F.unix_millis(F.col("window.end")).alias("period_end"),
         "units",
@@ -248,9 +261,15 @@ def first_stage_results(records: DataFrame, period_ms: int = PERIOD_MS) -> DataF
     )
 
 
-def run_final_results(frames: DataFrame, run_dir: str, period_ms: int = PERIOD_MS, grace_ms: int = 0) -> None:
+def run_final_results(
+    frames: DataFrame,
+    run_dir: str,
+    period_ms: int = PERIOD_MS,
+    grace_ms: int = 0,
+    time_source: str = BROKER_TIME,
+) -> None:
     """Stage 1 alone, emitting each (key, period) total once after its period closes."""
-    totals = first_stage_results(accepted_stream(frames, grace_ms), period_ms)
+    totals = first_stage_results(accepted_stream(frames, grace_ms, time_source, period_ms))
     run_to_end(totals, f"{run_dir}/out", f"{run_dir}/checkpoint")
 
 
