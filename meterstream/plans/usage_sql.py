@@ -27,15 +27,15 @@ _INT = (
 )
 
 
-def _checks(fields: dict[str, str]) -> str:
+def _kind_checks(fields: dict[str, str]) -> str:
     kinds = {"text": _TEXT, "long": _LONG, "int": _INT}
     return " AND ".join(kinds[k].format(f=f) for f, k in fields.items())
 
 
-_REPORT_KINDS = _checks(
+_REPORT_KINDS = _kind_checks(
     {"orgId": "text", "project": "text", "timestamp": "long", "recordNumber": "long", "bytesNumber": "long"}
 )
-_DTO_KINDS = _checks({"productId": "int", "suitId": "int", "statisticTime": "long"})
+_DTO_KINDS = _kind_checks({"productId": "int", "suitId": "int", "statisticTime": "long"})
 _LINE_KEYS = "['_t', 'ouId', 'instanceId', 'propertyName', 'usage', 'quota']"
 _LINE_OK = f"""(json_type(l) = 'OBJECT'
     AND coalesce(json_extract_string(l, '$._t') = 'instanceDTO' AND json_type(l, '$._t') = 'VARCHAR', false)
