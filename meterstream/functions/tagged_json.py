@@ -319,6 +319,36 @@ def _plainly_acceptable(text: Column, parsed: Column, expected_tag: str) -> Colu
     )
 
 
+_STAGE_COLUMNS: dict[tuple, tuple[Column, ...]] = {}
+
+
+def _stage_columns(context_id: str, text_col: str, expected_tag: str) -> tuple[Column, ...]:
+    """The column expressions of :func:`parse_messages`, built once per Spark context.
+
+    They refer to columns only by name, so one set serves every DataFrame;
+    building them is thousands of calls into the JVM, which would otherwise
+    be repeated by every job.
+    """
+    key = (context_id, text_col, expected_tag)
+    if key not in _STAGE_COLUMNS:
+        text = F.col(text_col)
+        as_map = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+        fields, kinds = F.col("_fields"), F.col("_kinds")
+        tag = F.when(F.col("_plain"), F.lit(expected_tag)).otherwise(message_tag(fields, kinds))
+        reason = F.when(F.col("_plain"), F.lit(OK)).otherwise(
+            message_reason(text, fields, expected_tag, kinds, F.col("_tag"))
+        )
+        _STAGE_COLUMNS[key] = (
+            F.try_parse_json(text).alias("_v"),
+            _plainly_acceptable(text, F.col("_v"), expected_tag).alias("_plain"),
+            F.when(~F.col("_plain"), message_fields(text, as_map)).alias("_fields"),
+            F.when(fields.isNotNull(), message_kinds(fields)).alias("_kinds"),
+            tag.alias("_tag"),
+            F.inline(F.array(F.struct(reason.alias("reason"), F.col("_tag").alias("tag")))),
+        )
+    return _STAGE_COLUMNS[key]
+
+
 def parse_messages(df: DataFrame, text_col: str, expected_tag: str) -> DataFrame:
     """Add ``reason`` and ``tag`` for the message text in ``text_col``.
 
@@ -330,29 +360,19 @@ def parse_messages(df: DataFrame, text_col: str, expected_tag: str) -> DataFrame
     only for the other messages, the one-object check, the kind of every
     field, and tag and reason by the full rules. Spark keeps a non-trivial
     column that is used more than once as its own projection, so nothing is
-    evaluated twice.
+    evaluated twice. The results leave through a one-row generator: a later
+    filter on ``reason`` then stays above it instead of being pushed down
+    with the whole parse inlined, which would parse every message twice.
     """
-    text = F.col(text_col)
+    context_id = df.sparkSession.sparkContext.applicationId
+    parsed, plain, fields, kinds, tag, result = _stage_columns(context_id, text_col, expected_tag)
     keep = [F.col(c) for c in df.columns]
-    parsed = df.select(*keep, F.try_parse_json(text).alias("_v"))
-    plain = parsed.select(*keep, "_v", _plainly_acceptable(text, F.col("_v"), expected_tag).alias("_plain"))
-    as_map = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
-    fields = plain.select(
-        *keep, "_v", "_plain", F.when(~F.col("_plain"), message_fields(text, as_map)).alias("_fields")
-    )
-    kinds = fields.select(
-        *keep, "_v", "_plain", "_fields", F.when(F.col("_fields").isNotNull(), message_kinds(F.col("_fields"))).alias("_kinds")
-    )
-    tag = F.when(F.col("_plain"), F.lit(expected_tag)).otherwise(message_tag(F.col("_fields"), F.col("_kinds")))
-    tagged = kinds.select(*keep, "_v", "_plain", "_fields", "_kinds", tag.alias("_tag"))
-    # The results leave through a one-row generator: a later filter on
-    # ``reason`` then stays above it instead of being pushed down with the
-    # whole parse inlined, which would parse every message twice.
-    reason = F.when(F.col("_plain"), F.lit(OK)).otherwise(
-        message_reason(text, F.col("_fields"), expected_tag, F.col("_kinds"), F.col("_tag"))
-    )
-    result = F.struct(reason.alias("reason"), F.col("_tag").alias("tag"))
-    return tagged.select(*keep, "_v", F.inline(F.array(result)))
+    staged = df.select(*keep, parsed)
+    staged = staged.select(*keep, "_v", plain)
+    staged = staged.select(*keep, "_v", "_plain", fields)
+    staged = staged.select(*keep, "_v", "_plain", "_fields", kinds)
+    staged = staged.select(*keep, "_v", "_plain", "_fields", "_kinds", tag)
+    return staged.select(*keep, "_v", result)
 
 
 def with_decoded(parsed: DataFrame, tags: tuple[str, ...] = (TAG_REPORT,)) -> DataFrame:
