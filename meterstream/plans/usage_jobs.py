@@ -21,6 +21,7 @@ from meterstream.config import (
     TAG_REPORT,
     TAG_REPORT_DTO,
     USAGE_FRAMES,
+    USAGE_INPUT_TOPIC,
     USAGE_RECORDS,
 )
 from meterstream.functions import tagged_json as tj
@@ -550,3 +551,70 @@ def run_usage_reports(
     sinks.append_records(once_per_frame(rejected), quarantine_dir)
     reports = usage.reports_from_records(messages.accepted_usage(frames), period_ms, PRODUCT_ID)
     sinks.append_records(sinks.reports_as_records(reports), output_dir)
+
+
+def run_publish_reports(
+    spark: SparkSession,
+    records_path: str,
+    output_dir: str | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str = USAGE_INPUT_TOPIC,
+) -> None:
+    """Publish a table of usage records: keyed by organisation and project, tagged JSON values.
+
+    Writes to a Kafka topic when ``bootstrap_servers`` is given, else appends
+    to the Parquet folder ``output_dir``.
+    """
+    records = spark.read.parquet(records_path)
+    encoded = records.select(
+        sinks.utf8(report_key("orgId", "project")).alias("key"),
+        sinks.utf8(
+            tj.encode_report(
+                F.col("orgId"), F.col("project"), F.col("timestamp"), F.col("recordNumber"), F.col("bytesNumber")
+            )
+        ).alias("value"),
+    )
+    if bootstrap_servers:
+        sinks.write_kafka(encoded, bootstrap_servers, topic)
+    elif output_dir:
+        sinks.append_records(encoded, output_dir)
+    else:
+        raise ValueError("name an output folder or Kafka servers")
+
+
+def run_merge_partial_reports(
+    spark: SparkSession,
+    frames_path: str,
+    output_dir: str,
+    quarantine_dir: str,
+    grace_ms: int | None = None,
+) -> None:
+    """Merge partial reports of other billing instances, writing each merged report with a null key.
+
+    Rejected partial-report frames go to ``quarantine_dir`` with their
+    reason. With ``grace_ms``, partials arriving after the grace are left out.
+    """
+    frames = read_frames(spark, frames_path)
+    parsed = messages.parsed_frames(frames, TAG_REPORT_DTO)
+    rejected = parsed.where(~F.col("reason").isin(tj.OK, tj.NULL_VALUE)).select(
+        "topic",
+        "partition",
+        "offset",
+        "broker_ms",
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        "reason",
+    )
+    sinks.append_records(rejected, quarantine_dir)
+    accepted = partials.accepted_partials(frames)
+    if grace_ms is not None:
+        accepted = lateness.mark_late(accepted, grace_ms).where(~F.col("late")).drop("late", "stream_ms")
+    merged = partials.merge_partials(accepted)
+    sinks.append_records(
+        merged.select(
+            F.lit(None).cast("binary").alias("key"),
+            sinks.utf8(F.col("report")).alias("value"),
+            "period_end",
+        ),
+        output_dir,
+    )

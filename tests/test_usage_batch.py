@@ -91,3 +91,21 @@ def test_quarantine_keeps_rejected_frames_with_reason(spark, tables, frames):
         if reason not in ("ok", "null_value"):
             want[(r["partition"], r["offset"], r["value"], reason)] += 1
     assert got == want
+
+
+def test_job_runners_write_records(spark, tables, frames):
+    from meterstream.session import new_run_dir
+
+    run_dir = new_run_dir(spark, "runners")
+    U.run_usage_reports(spark, f"{tables}/usage_frames.parquet", f"{run_dir}/reports", f"{run_dir}/quarantine")
+    written = spark.read.parquet(f"{run_dir}/reports").collect()
+    assert all(r.key is None for r in written)
+    assert {r.statistic_time: json.loads(bytes(r.value)) for r in written} == brute.reports(brute.accepted_usage(frames))
+    U.run_publish_reports(spark, f"{tables}/usage_records.parquet", f"{run_dir}/published")
+    published = spark.read.parquet(f"{run_dir}/published").collect()
+    assert len(published) == spark.read.parquet(f"{tables}/usage_records.parquet").count()
+    assert all(brute.reason(bytes(r.value)) == "ok" for r in published)
+    U.run_merge_partial_reports(spark, f"{tables}/report_frames.parquet", f"{run_dir}/merged", f"{run_dir}/rejected")
+    merged = spark.read.parquet(f"{run_dir}/merged")
+    assert merged.count() == U.merge_partial_reports(spark, tables).count()
+    assert merged.where("key IS NOT NULL").count() == 0
