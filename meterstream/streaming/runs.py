@@ -45,3 +45,20 @@ def run_to_end(df: DataFrame, output_dir: str, checkpoint_dir: str, mode: str =
 def write_batch_once(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     """Write a micro-batch to its own folder; a replay of the batch replaces it."""
     batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+
+
+def run_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str) -> None:
+    """Run a stream of (key, value) records into a Kafka topic until the available input is done.
+
+    Needs Spark's Kafka connector; the Kafka sink delivers at least once.
+    """
+    query = (
+        records.select("key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

@@ -26,11 +26,15 @@ def pipe_records(frames: DataFrame) -> DataFrame:
     return frames.select("key", "value")
 
 
+def run_pipe(frames: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+    """Copy every record of a frame stream unchanged into a folder (exactly-once file sink)."""
+    run_to_end(pipe_records(frames), output_dir, checkpoint_dir)
+
+
 def pipe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward every text record unchanged; returns the output folder's records."""
     run_dir = new_run_dir(spark, "pipe_stream")
-    frames = read_frames_stream(spark, tables_dir, TEXT_FRAMES)
-    run_to_end(pipe_records(frames), f"{run_dir}/out", f"{run_dir}/checkpoint")
+    run_pipe(read_frames_stream(spark, tables_dir, TEXT_FRAMES), f"{run_dir}/out", f"{run_dir}/checkpoint")
     return spark.read.parquet(f"{run_dir}/out").select("key", "value")
 
 
@@ -62,11 +66,20 @@ def pipe_usage_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/out").select("key", "value")
 
 
+def split_lines(frames: DataFrame) -> DataFrame:
+    """One row per word of each streamed line: partition, offset, pos, key and word (case kept)."""
+    return T.tokens(text_records(frames), lower=False).select("partition", "offset", "pos", "key", "word")
+
+
+def run_line_split(frames: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+    """Write one record per word of each line into a folder (exactly-once file sink)."""
+    run_to_end(split_lines(frames), output_dir, checkpoint_dir)
+
+
 def line_split_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each streamed line becomes one record per word, keys kept."""
     run_dir = new_run_dir(spark, "line_split_stream")
-    words = T.tokens(text_records(read_frames_stream(spark, tables_dir, TEXT_FRAMES)), lower=False)
-    run_to_end(words.select("partition", "offset", "pos", "key", "word"), f"{run_dir}/out", f"{run_dir}/checkpoint")
+    run_line_split(read_frames_stream(spark, tables_dir, TEXT_FRAMES), f"{run_dir}/out", f"{run_dir}/checkpoint")
     return spark.read.parquet(f"{run_dir}/out")
 
 
