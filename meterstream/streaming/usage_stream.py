@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterstream.config import MERGE_GRACE_MS, PERIOD_MS, PRODUCT_ID, TAG_REPORT, USAGE_FRAMES
+from meterstream.config import MERGE_GRACE_MS, PERIOD_MS, PRODUCT_ID, REPORT_OUTPUT_TOPIC, TAG_REPORT, USAGE_FRAMES
 from meterstream.functions import tagged_json as tj
 from meterstream.functions.units import billable_units
 from meterstream.operators import messages
@@ -166,9 +166,14 @@ def run_usage_report_stream(
     grace_ms: int = MERGE_GRACE_MS,
     time_source: str = BROKER_TIME,
     product_id: int = PRODUCT_ID,
+    bootstrap_servers: str | None = None,
+    report_topic: str = REPORT_OUTPUT_TOPIC,
 ) -> None:
     """Process all available frames: reports as null-key records, rejects to quarantine.
 
+    With ``bootstrap_servers`` each batch's reports are also published to
+    ``report_topic`` (at least once; the folder copy is exactly once).
+
     Stage 1 keeps its totals in the state store and emits a (key, period)
     line once the watermark passes the period end. All lines of a period
     close in the same micro-batch, so stage 2 merges them inside that batch
@@ -188,7 +193,10 @@ def run_usage_report_stream(
             F.col("period_end").alias("statistic_time"),
             tj.render_report(F.lit(product_id), F.lit(None), F.col("period_end"), F.col("lines")).alias("report"),
         )
-        write_batch_once(sinks.reports_as_records(reports), batch_id, reports_dir)
+        records = sinks.reports_as_records(reports)
+        write_batch_once(records, batch_id, reports_dir)
+        if bootstrap_servers:
+            sinks.write_kafka(written_batch(records, batch_id, reports_dir), bootstrap_servers, report_topic)
 
     (
         closed_lines(frames, period_ms, grace_ms, time_source)
@@ -213,6 +221,11 @@ def run_usage_report_stream(
     )
 
 
+def written_batch(records: DataFrame, batch_id: int, reports_dir: str) -> DataFrame:
+    """The reports a batch wrote, read back so Kafka gets exactly what the folder holds."""
+    return records.sparkSession.read.parquet(f"{reports_dir}/batch={batch_id}").select("key", "value")
+
+
 def read_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
     """Rejected frames written by :func:`run_usage_report_stream`."""
     schema = "topic string, partition int, offset bigint, broker_ms bigint, key binary, value binary, reason string"
