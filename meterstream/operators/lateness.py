@@ -44,7 +44,7 @@ def with_stream_time(
     maxima. With ``materialize`` (the default) the windowed rows are
     checkpointed under ``spark.checkpoint.dir`` before their two uses.
     """
-    chunk = F.floor(F.col(offset_col) / F.lit(offsets_per_chunk)).cast("bigint")
+    chunk = F.call_function("div", F.col(offset_col).cast("bigint"), F.lit(offsets_per_chunk).cast("bigint"))
     chunked = records.withColumn("_chunk", chunk)
     if drop_copies:
         chunked = chunked.repartition(partition_col, "_chunk").distinct()
