@@ -349,6 +349,14 @@ def _stage_columns(context_id: str, text_col: str, expected_tag: str) -> tuple[C
     return _STAGE_COLUMNS[key]
 
 
+def _context_id(df: DataFrame) -> str:
+    """Identity of the Spark application behind ``df`` (the session itself where no context is exposed)."""
+    try:
+        return df.sparkSession.sparkContext.applicationId
+    except Exception:
+        return f"session-{id(df.sparkSession)}"
+
+
 def parse_messages(df: DataFrame, text_col: str, expected_tag: str) -> DataFrame:
     """Add ``reason`` and ``tag`` for the message text in ``text_col``.
 
@@ -364,7 +372,7 @@ def parse_messages(df: DataFrame, text_col: str, expected_tag: str) -> DataFrame
     filter on ``reason`` then stays above it instead of being pushed down
     with the whole parse inlined, which would parse every message twice.
     """
-    context_id = df.sparkSession.sparkContext.applicationId
+    context_id = _context_id(df)
     parsed, plain, fields, kinds, tag, result = _stage_columns(context_id, text_col, expected_tag)
     keep = [F.col(c) for c in df.columns]
     staged = df.select(*keep, parsed)
