@@ -215,12 +215,6 @@ def window_end_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted usage records stamped with the wall-clock time at which the job reads them."""
-    records = _accepted(spark, tables_dir)
-    return records.withColumn("processing_ms", F.unix_millis(F.current_timestamp()))
-
-
 # ------------------------------------------------------------- stage 1
 
 
