@@ -297,9 +297,10 @@ def held_window_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Per-key totals still held in the stage 1 state of a checkpoint.
 
     Reads the state store of the aggregation operator (``statestore`` data
-    source) at the last committed batch. The stored aggregation buffer holds
-    the two sums in output order (units, bytes); its fields are named after
-    the aggregate function, so they are renamed by position.
+    source) at the last committed batch. The stored aggregation buffer starts
+    with the two sums (units, bytes), followed by any other buffers; its fields
+    are named after the aggregate functions, so they are renamed by position.
+    Works on the checkpoint of stage 1 alone and on that of the report job.
     """
     operators = spark.read.format("state-metadata").load(checkpoint_dir)
     agg_id = (
@@ -308,7 +309,10 @@ def held_window_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
         .first()[0]
     )
     state = spark.read.format("statestore").option("operatorId", str(agg_id)).load(checkpoint_dir)
-    totals = F.col("value").cast("struct<units:bigint,bytes:bigint>")
+    buffers = state.schema["value"].dataType.fields
+    names = ["units", "bytes", *[f"buffer_{i}" for i in range(2, len(buffers))]]
+    renamed = "struct<" + ",".join(f"{n}:{f.dataType.simpleString()}" for n, f in zip(names, buffers)) + ">"
+    totals = F.col("value").cast(renamed)
     return state.select(
         F.col("key.key").alias("key"),
         F.unix_millis(F.col("key.window.end")).alias("period_end"),

@@ -128,3 +128,11 @@ def test_stream_quarantine_holds_every_rejected_frame(spark, tables):
         if reason not in ("ok", "null_value"):
             want[(r["partition"], r["offset"], reason)] += 1
     assert got == want
+
+
+def test_report_job_state_scan(spark, tables, broker_records):
+    run_dir = new_run_dir(spark, "report_state")
+    S.run_usage_report_stream(R.read_frames_stream(spark, tables, "usage_frames"), run_dir)
+    held = {(r.key, r.period_end): r.units for r in S.held_window_state(spark, f"{run_dir}/checkpoints/reports").collect()}
+    batch = {g: t["units"] for g, t in brute.window_totals(broker_records).items()}
+    assert held and all(batch[g] >= u for g, u in held.items())
