@@ -529,9 +529,17 @@ def run_usage_reports(
     output_dir: str,
     quarantine_dir: str,
     period_ms: int = PERIOD_MS,
+    drop_copies: bool = True,
+    frames: DataFrame | None = None,
 ) -> None:
-    """Backfill job: decode every frame, quarantine rejects, write reports as null-key records."""
-    frames = read_frames(spark, frames_path)
+    """Backfill job: decode every frame, quarantine rejects, write reports as null-key records.
+
+    ``frames`` may be given instead of a Parquet path (for instance a batch
+    read of a Kafka topic). Frames read from Kafka never repeat a
+    (topic, partition, offset), so ``drop_copies=False`` skips the shuffle
+    that removes copies from exports.
+    """
+    frames = read_frames(spark, frames_path) if frames is None else frames
     parsed = messages.parsed_frames(frames, TAG_REPORT)
     rejected = parsed.where(~F.col("reason").isin(tj.OK, tj.NULL_VALUE)).select(
         "topic",
@@ -543,7 +551,7 @@ def run_usage_reports(
         "reason",
     )
     sinks.append_records(once_per_frame(rejected), quarantine_dir)
-    reports = usage.reports_from_records(messages.accepted_usage(frames), period_ms, PRODUCT_ID)
+    reports = usage.reports_from_records(messages.accepted_usage(frames, drop_copies=drop_copies), period_ms, PRODUCT_ID)
     sinks.append_records(sinks.reports_as_records(reports), output_dir)
 
 
