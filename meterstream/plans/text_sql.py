@@ -46,3 +46,7 @@ TOP_WORDS = f"""WITH {_LINES}, {_tokens("lower(line)")},
 counts AS (SELECT word, count(*) AS count FROM tokens GROUP BY word)
 SELECT (row_number() OVER (ORDER BY count DESC, word::BLOB ASC))::INTEGER AS rank, word, count
 FROM counts ORDER BY count DESC, word::BLOB ASC LIMIT 100"""
+
+# One row per lower-cased token occurrence, position kept.
+EXPLODE_TOKENS = f"""WITH {_LINES}, {_tokens("lower(line)")}
+SELECT "partition", "offset", pos, word FROM tokens"""

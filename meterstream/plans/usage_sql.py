@@ -156,3 +156,53 @@ FROM lines GROUP BY period_end"""
 USAGE_REPORTS = _reports(3000)
 # One report per UTC hour.
 HOURLY_USAGE_REPORTS = _reports(3_600_000)
+
+# Epoch-aligned 3-second window of each accepted record.
+TUMBLING_WINDOWS = f"""{_ACCEPTED}
+SELECT "partition", "offset", (event_ms // 3000) * 3000 AS window_start, (event_ms // 3000) * 3000 + 3000 AS window_end
+FROM units"""
+
+# Payload of the last arrival per key and 3-second period (a struct keeps null fields).
+WINDOW_LAST_VALUES = f"""{_ACCEPTED},
+last AS (
+    SELECT key, (event_ms // 3000) * 3000 + 3000 AS period_end,
+           arg_max({{'o': "orgId", 'p': project, 't': "timestamp"}}, (broker_ms, "partition", "offset")) AS l
+    FROM units GROUP BY ALL
+)
+SELECT key, period_end, l.o AS "orgId", l.p AS project, l.t AS "timestamp" FROM last"""
+
+# One usage line per key and 3-second period.
+USAGE_LINES = f"""{_ACCEPTED},
+last AS (
+    SELECT key, (event_ms // 3000) * 3000 + 3000 AS period_end,
+           arg_max({{'o': "orgId", 'p': project}}, (broker_ms, "partition", "offset")) AS l,
+           sum(units)::DOUBLE AS usage
+    FROM units GROUP BY ALL
+)
+SELECT key, period_end, l.o AS "ouId", NULL::VARCHAR AS "instanceId", l.p AS "propertyName", usage, NULL::DOUBLE AS quota
+FROM last"""
+
+# Late marks at a 30-second grace.
+LATE_WITH_GRACE = f"""{_ACCEPTED}
+SELECT "partition", "offset", (event_ms // 3000) * 3000 + 3000 AS period_end,
+       (event_ms // 3000) * 3000 + 3000 + 30000 <= max(event_ms) OVER (
+           PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS late
+FROM units"""
+
+# Rejected frames per UTC hour of broker time and reason.
+BAD_MESSAGE_SUMMARY = f"""WITH {_FRAMES}, {_CLASSIFIED}
+SELECT broker_ms - broker_ms % 3600000 AS hour_start, reason, count(*) AS frames
+FROM classified WHERE reason <> 'ok' GROUP BY ALL"""
+
+# Accepted usage frames kept and dropped for a null key, per partition.
+DROP_NULL_KEYS = f"""WITH {_FRAMES}, {_CLASSIFIED}
+SELECT "partition", count(k) AS kept, count(*) - count(k) AS dropped
+FROM classified WHERE reason = 'ok' GROUP BY "partition\""""
+
+# Keys that bill several (orgId, project) pairs or disagree with their payload.
+KEY_COLLISION_AUDIT = f"""{_ACCEPTED}
+SELECT key, count(*) AS records, count(DISTINCT {{'o': "orgId", 'p': project}}) AS pairs,
+       count(*) FILTER (WHERE coalesce("orgId", 'null') || '__' || coalesce(project, 'null') <> key) AS mismatched
+FROM accepted GROUP BY key
+HAVING count(DISTINCT {{'o': "orgId", 'p': project}}) >= 2
+    OR count(*) FILTER (WHERE coalesce("orgId", 'null') || '__' || coalesce(project, 'null') <> key) > 0"""

@@ -19,6 +19,14 @@ CASES = {
     "late_no_grace": (usage_jobs.late_no_grace, usage_sql.LATE_NO_GRACE),
     "usage_reports": (usage_jobs.usage_reports, usage_sql.USAGE_REPORTS),
     "hourly_usage_reports": (usage_jobs.hourly_usage_reports, usage_sql.HOURLY_USAGE_REPORTS),
+    "tumbling_windows": (usage_jobs.tumbling_windows, usage_sql.TUMBLING_WINDOWS),
+    "window_last_values": (usage_jobs.window_last_values, usage_sql.WINDOW_LAST_VALUES),
+    "usage_lines": (usage_jobs.usage_lines, usage_sql.USAGE_LINES),
+    "late_with_grace": (usage_jobs.late_with_grace, usage_sql.LATE_WITH_GRACE),
+    "bad_message_summary": (usage_jobs.bad_message_summary, usage_sql.BAD_MESSAGE_SUMMARY),
+    "drop_null_keys": (usage_jobs.drop_null_keys, usage_sql.DROP_NULL_KEYS),
+    "key_collision_audit": (usage_jobs.key_collision_audit, usage_sql.KEY_COLLISION_AUDIT),
+    "explode_tokens": (text_jobs.explode_tokens, text_sql.EXPLODE_TOKENS),
     "word_count": (text_jobs.word_count, text_sql.WORD_COUNT),
     "line_split": (text_jobs.line_split, text_sql.LINE_SPLIT),
     "count_by_value": (text_jobs.count_by_value, text_sql.COUNT_BY_VALUE),
