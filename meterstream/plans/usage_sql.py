@@ -79,7 +79,7 @@ classified AS (
 
 _ACCEPTED = f"""WITH {_FRAMES}, {_CLASSIFIED},
 accepted AS (
-    SELECT k AS key, "partition", "offset", broker_ms,
+    SELECT k AS key, "partition", "offset", broker_ms, v AS value_text,
            json_extract_string(v, '$.orgId') AS "orgId",
            json_extract_string(v, '$.project') AS project,
            json_extract(v, '$.timestamp')::BIGINT AS "timestamp",
@@ -135,13 +135,13 @@ SELECT "partition", "offset", (event_ms // 3000) * 3000 + 3000 AS period_end,
 FROM units"""
 
 
-def _reports(period_ms: int) -> str:
-    return f"""{_ACCEPTED},
+def _reports(period_ms: int, source: str = "units", prefix: str = _ACCEPTED) -> str:
+    return f"""{prefix},
 lines AS (
     SELECT key, (event_ms // {period_ms}) * {period_ms} + {period_ms} AS period_end,
            arg_max({{'o': "orgId", 'p': project}}, (broker_ms, "partition", "offset")) AS last,
            sum(units)::DOUBLE AS usage
-    FROM units GROUP BY ALL
+    FROM {source} GROUP BY ALL
 )
 SELECT period_end AS statistic_time,
        to_json([{{'productId': 1102, 'suitId': NULL, 'statisticTime': period_end,
@@ -206,3 +206,50 @@ SELECT key, count(*) AS records, count(DISTINCT {{'o': "orgId", 'p': project}})
 FROM accepted GROUP BY key
 HAVING count(DISTINCT {{'o': "orgId", 'p': project}}) >= 2
     OR count(*) FILTER (WHERE coalesce("orgId", 'null') || '__' || coalesce(project, 'null') <> key) > 0"""
+
+
+# Records with their late marks at grace 0 and 30 s (per-partition running maximum by offset).
+_MARKED = f"""{_ACCEPTED},
+marked AS (
+    SELECT *, (event_ms // 3000) * 3000 + 3000 AS period_end,
+           max(event_ms) OVER (PARTITION BY "partition" ORDER BY "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms
+    FROM units
+),
+on_time AS (SELECT * FROM marked WHERE NOT period_end <= stream_ms)"""
+
+# Reports leaving out records late at grace 0.
+USAGE_REPORTS_LATE_RULE = _reports(3000, source="on_time", prefix=_MARKED)
+
+# Hourly units received, reported and lost as late.
+UNITS_RECONCILIATION = f"""{_MARKED}
+SELECT period_end - period_end % 3600000 AS hour_start,
+       sum(units)::BIGINT AS input_units,
+       coalesce(sum(units) FILTER (WHERE NOT period_end <= stream_ms), 0)::BIGINT AS reported_units,
+       coalesce(sum(units) FILTER (WHERE period_end <= stream_ms), 0)::BIGINT AS late_units
+FROM marked GROUP BY ALL"""
+
+# Records lost as late per partition and hour, at grace 0 and 30 s.
+LATE_ROWS_AUDIT = f"""{_MARKED}
+SELECT "partition", period_end - period_end % 3600000 AS hour_start, count(*) AS records,
+       count(*) FILTER (WHERE period_end <= stream_ms) AS late_0,
+       count(*) FILTER (WHERE period_end + 30000 <= stream_ms) AS late_30,
+       coalesce(sum(units) FILTER (WHERE period_end <= stream_ms), 0)::BIGINT AS late_units_0
+FROM marked GROUP BY ALL"""
+
+# Daily usage per organisation and project from 3-second lines (day of period end - 1 ms, UTC).
+DAILY_USAGE_BY_ORG_PROJECT = f"""{_ACCEPTED},
+last AS (
+    SELECT key, (event_ms // 3000) * 3000 + 3000 AS period_end,
+           arg_max({{'o': "orgId", 'p': project}}, (broker_ms, "partition", "offset")) AS l,
+           sum(units)::DOUBLE AS usage
+    FROM units GROUP BY ALL
+)
+SELECT strftime(make_timestamp((period_end - 1) * 1000), '%Y-%m-%d') AS day,
+       l.o AS "ouId", l.p AS "propertyName", sum(usage) AS usage, count(*) AS lines
+FROM last GROUP BY ALL"""
+
+# Messages delivered more than once at different offsets, and the units billed twice.
+DUPLICATE_DELIVERY_AUDIT = f"""{_ACCEPTED}
+SELECT "partition", key, value_text AS value, count(*) AS copies, (count(*) - 1) * max(units) AS extra_units
+FROM units GROUP BY ALL HAVING count(*) >= 2"""

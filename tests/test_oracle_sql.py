@@ -27,6 +27,11 @@ CASES = {
     "drop_null_keys": (usage_jobs.drop_null_keys, usage_sql.DROP_NULL_KEYS),
     "key_collision_audit": (usage_jobs.key_collision_audit, usage_sql.KEY_COLLISION_AUDIT),
     "explode_tokens": (text_jobs.explode_tokens, text_sql.EXPLODE_TOKENS),
+    "usage_reports_late_rule": (usage_jobs.usage_reports_late_rule, usage_sql.USAGE_REPORTS_LATE_RULE),
+    "units_reconciliation": (usage_jobs.units_reconciliation, usage_sql.UNITS_RECONCILIATION),
+    "late_rows_audit": (usage_jobs.late_rows_audit, usage_sql.LATE_ROWS_AUDIT),
+    "daily_usage_by_org_project": (usage_jobs.daily_usage_by_org_project, usage_sql.DAILY_USAGE_BY_ORG_PROJECT),
+    "duplicate_delivery_audit": (usage_jobs.duplicate_delivery_audit, usage_sql.DUPLICATE_DELIVERY_AUDIT),
     "word_count": (text_jobs.word_count, text_sql.WORD_COUNT),
     "line_split": (text_jobs.line_split, text_sql.LINE_SPLIT),
     "count_by_value": (text_jobs.count_by_value, text_sql.COUNT_BY_VALUE),
