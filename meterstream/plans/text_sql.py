@@ -50,3 +50,9 @@ FROM counts ORDER BY count DESC, word::BLOB ASC LIMIT 100"""
 # One row per lower-cased token occurrence, position kept.
 EXPLODE_TOKENS = f"""WITH {_LINES}, {_tokens("lower(line)")}
 SELECT "partition", "offset", pos, word FROM tokens"""
+
+# Every text frame's key and line as text, with position and broker time.
+SOURCE_TEXT = """SELECT CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key,
+       CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS value,
+       "partition", "offset", epoch_us("timestamp") // 1000 AS broker_ms
+FROM text_frames"""

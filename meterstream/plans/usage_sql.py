@@ -253,3 +253,9 @@ FROM last GROUP BY ALL"""
 DUPLICATE_DELIVERY_AUDIT = f"""{_ACCEPTED}
 SELECT "partition", key, value_text AS value, count(*) AS copies, (count(*) - 1) * max(units) AS extra_units
 FROM units GROUP BY ALL HAVING count(*) >= 2"""
+
+# Stage 1 totals keyed anew by their period end as decimal text.
+REKEY_BY_PERIOD = f"""{_ACCEPTED}
+SELECT DISTINCT key, (event_ms // 3000) * 3000 + 3000 AS period_end,
+       ((event_ms // 3000) * 3000 + 3000)::VARCHAR AS new_key
+FROM units"""

@@ -32,6 +32,8 @@ CASES = {
     "late_rows_audit": (usage_jobs.late_rows_audit, usage_sql.LATE_ROWS_AUDIT),
     "daily_usage_by_org_project": (usage_jobs.daily_usage_by_org_project, usage_sql.DAILY_USAGE_BY_ORG_PROJECT),
     "duplicate_delivery_audit": (usage_jobs.duplicate_delivery_audit, usage_sql.DUPLICATE_DELIVERY_AUDIT),
+    "rekey_by_period": (usage_jobs.rekey_by_period, usage_sql.REKEY_BY_PERIOD),
+    "source_text": (text_jobs.source_text, text_sql.SOURCE_TEXT),
     "word_count": (text_jobs.word_count, text_sql.WORD_COUNT),
     "line_split": (text_jobs.line_split, text_sql.LINE_SPLIT),
     "count_by_value": (text_jobs.count_by_value, text_sql.COUNT_BY_VALUE),
