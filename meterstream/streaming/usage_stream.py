@@ -198,27 +198,27 @@ def run_usage_report_stream(
         if bootstrap_servers:
             sinks.write_kafka(written_batch(records, batch_id, reports_dir), bootstrap_servers, report_topic)
 
-    (
-        closed_lines(frames, period_ms, grace_ms, time_source)
-        .writeStream.foreachBatch(write_reports)
-        .option("checkpointLocation", f"{run_dir}/checkpoints/reports")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
     quarantine_dir = f"{run_dir}/quarantine"
 
     def write_rejected(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.distinct(), batch_id, quarantine_dir)
 
-    (
+    # The two queries share the source but keep their own checkpoints; they
+    # run side by side and the call returns when both are done.
+    queries = [
+        closed_lines(frames, period_ms, grace_ms, time_source)
+        .writeStream.foreachBatch(write_reports)
+        .option("checkpointLocation", f"{run_dir}/checkpoints/reports")
+        .trigger(availableNow=True)
+        .start(),
         rejected_stream(frames)
         .writeStream.foreachBatch(write_rejected)
         .option("checkpointLocation", f"{run_dir}/checkpoints/quarantine")
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+        .start(),
+    ]
+    for query in queries:
+        query.awaitTermination()
 
 
 def written_batch(records: DataFrame, batch_id: int, reports_dir: str) -> DataFrame:
