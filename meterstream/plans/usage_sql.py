@@ -54,8 +54,9 @@ _INSTANCE_KINDS = _LINE_OK.replace("json_type(l)", "json_type(v)").replace("(l,"
     "json_keys(l)", "json_keys(v)"
 )
 
-# Reason a usage message is rejected, or ok.
-_REASON = f"""CASE
+def _reason(expected: str) -> str:
+    """Reason a message is rejected on a topic of ``expected`` records, or ok."""
+    return f"""CASE
     WHEN v IS NULL THEN 'null_value'
     WHEN NOT json_valid(v) OR json_type(v) <> 'OBJECT' THEN 'malformed'
     WHEN json_type(v, '$._t') IS NULL THEN 'missing_tag'
@@ -69,9 +70,12 @@ _REASON = f"""CASE
              WHEN 'report' THEN ['_t', 'orgId', 'project', 'timestamp', 'recordNumber', 'bytesNumber', 'reportKey']
              WHEN 'reportDTO' THEN ['_t', 'productId', 'suitId', 'statisticTime', 'reportList']
              ELSE {_LINE_KEYS} END, x))) > 0 THEN 'unknown_field'
-    WHEN json_extract_string(v, '$._t') <> 'report' THEN 'wrong_type'
+    WHEN json_extract_string(v, '$._t') <> '{expected}' THEN 'wrong_type'
     ELSE 'ok' END"""
 
+
+_REASON = _reason("report")
+
 _CLASSIFIED = f"""
 classified AS (
     SELECT *, {_REASON} AS reason FROM frames
@@ -259,3 +263,29 @@ REKEY_BY_PERIOD = f"""{_ACCEPTED}
 SELECT DISTINCT key, (event_ms // 3000) * 3000 + 3000 AS period_end,
        ((event_ms // 3000) * 3000 + 3000)::VARCHAR AS new_key
 FROM units"""
+
+
+# Partial-report frames once each, as text, with broker time in epoch ms.
+_REPORT_FRAMES = _FRAMES.replace("FROM usage_frames", "FROM report_frames")
+
+# Every partial-report frame with its reason.
+VALIDATE_PARTIAL_REPORTS = f"""WITH {_REPORT_FRAMES}
+SELECT "partition", "offset", {_reason("reportDTO")} AS reason FROM frames"""
+
+# Event time of every valid message of both usage topics.
+PAYLOAD_TIME = f"""WITH {_FRAMES},
+partials AS (
+    SELECT DISTINCT topic, "partition", "offset",
+           CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v,
+           epoch_us("timestamp") // 1000 AS broker_ms
+    FROM report_frames
+),
+valid AS (
+    SELECT topic, "partition", "offset", v, broker_ms, {_reason("report")} AS reason FROM frames
+    UNION ALL
+    SELECT topic, "partition", "offset", v, broker_ms, {_reason("reportDTO")} AS reason FROM partials
+)
+SELECT topic, "partition", "offset", json_extract_string(v, '$._t') AS tag,
+       CASE WHEN json_extract_string(v, '$._t') = 'reportDTO' AND json_extract(v, '$.statisticTime')::BIGINT IS NOT NULL
+            THEN json_extract(v, '$.statisticTime')::BIGINT ELSE broker_ms END AS event_ms
+FROM valid WHERE reason IN ('ok', 'wrong_type')"""

@@ -34,6 +34,8 @@ CASES = {
     "duplicate_delivery_audit": (usage_jobs.duplicate_delivery_audit, usage_sql.DUPLICATE_DELIVERY_AUDIT),
     "rekey_by_period": (usage_jobs.rekey_by_period, usage_sql.REKEY_BY_PERIOD),
     "source_text": (text_jobs.source_text, text_sql.SOURCE_TEXT),
+    "validate_partial_reports": (usage_jobs.validate_partial_reports, usage_sql.VALIDATE_PARTIAL_REPORTS),
+    "payload_time": (usage_jobs.payload_time, usage_sql.PAYLOAD_TIME),
     "word_count": (text_jobs.word_count, text_sql.WORD_COUNT),
     "line_split": (text_jobs.line_split, text_sql.LINE_SPLIT),
     "count_by_value": (text_jobs.count_by_value, text_sql.COUNT_BY_VALUE),
