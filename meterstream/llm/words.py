@@ -11,7 +11,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -28,6 +28,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
+# One bit for each trait a character can give its word.
+_TRAITS = np.zeros(256, np.uint8)
+_TRAITS[list(range(ord("a"), ord("z") + 1))] = 1
+_TRAITS[list(range(ord("A"), ord("Z") + 1))] = 2
+_TRAITS[list(b"0123456789")] = 4
+_TRAITS[list(b".,;:'\"()-?")] = 8
+_TRAITS[list(b"!#$%&*+/<=>@[\\]^_`{|}~")] = 16
+
 
 class Words(NamedTuple):
     """Start and end byte of each word, its hash, and the first word of each row (rows + 1 entries)."""
@@ -38,9 +46,12 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """The words of rows that lie one after another in ``data``; no word spans two rows."""
-    space = _IS_SPACE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, breaks: np.ndarray = _IS_SPACE) -> Words:
+    """The words of rows that lie one after another in ``data``; no word spans two rows.
+
+    ``breaks`` marks the bytes between words, white space unless given.
+    """
+    space = breaks[data]
     inside = ~space
     starts = inside.copy()
     starts[1:] &= space[:-1]
@@ -51,7 +62,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Wo
     lasts = edges[edges > 0] - 1
     ends[lasts] = inside[lasts]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(start, end, hash_spans(_LOWER[data] if lower else data, start, end), np.searchsorted(start, offsets))
+    return Words(start, end, hash_spans(LOWER[data] if lower else data, start, end), np.searchsorted(start, offsets))
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -77,3 +88,11 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(width):
         total = total * np.uint64(_BASE) + words[k : len(words) - width + 1 + k]
     return np.unique(mix(total + np.uint64(width)))
+
+
+def word_shapes(data: np.ndarray, words: Words) -> np.ndarray:
+    """Which kinds of characters each word has, as a number below 32."""
+    if not len(words.start):
+        return np.zeros(0, np.uint64)
+    bounds = np.stack([words.start, words.end], axis=1).ravel()
+    return np.bitwise_or.reduceat(np.append(_TRAITS[data], np.uint8(0)), bounds)[::2].astype(np.uint64)
