@@ -104,7 +104,7 @@ def _digest(name: str, parts: list[int | str]) -> int:
 def blocks(root: Element, deleted: set[int], hashes: dict[int, int]) -> list[str]:
     """Texts of the blocks outside deleted subtrees and asides, with single blanks.
 
-    What a page declares as its article or main part is never taken for
+    Only whole blocks are deleted, never a phrase inside a sentence. What a page declares as its article or main part is never taken for
     template, even if other pages of the site repeat a passage of it.
     """
     out: list[list[str]] = [[]]
@@ -120,7 +120,7 @@ def blocks(root: Element, deleted: set[int], hashes: dict[int, int]) -> list[str
         else:
             declared = declared or part.name in ("article", "main")
             edge = [(None, declared)] if part.name in BLOCKS else []
-            kept = not part.aside and (declared or hashes.get(id(part)) not in deleted)
+            kept = not part.aside and (declared or part.name not in BLOCKS or hashes.get(id(part)) not in deleted)
             todo += [*edge, *((inner, declared) for inner in reversed(part.content) if kept), *edge]
     return [text for parts in out if (text := _SPACE.sub(" ", "".join(parts)).strip())]
 

@@ -61,12 +61,15 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["slot", "n"])
 
 
-def ngram_shares(texts: DataFrame, smoothing: float = 1.0) -> np.ndarray:
-    """The share of each slot among all n-grams of the texts; slots are few, whatever the size of the corpus."""
+def ngram_shares(texts: DataFrame, even: float = 0.05) -> np.ndarray:
+    """The share of each slot among all n-grams of the texts, mixed with a small ``even`` share for every slot.
+
+    Slots are few, whatever the size of the corpus.
+    """
     sums = texts.mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full(1 << BITS, smoothing)
-    counts[sums["slot"].to_numpy(np.int64)] += sums["n"].to_numpy(np.float64)
-    return counts / counts.sum()
+    counts = np.zeros(1 << BITS)
+    counts[sums["slot"].to_numpy(np.int64)] = sums["n"].to_numpy(np.float64)
+    return (1 - even) * counts / max(1.0, counts.sum()) + even / len(counts)
 
 
 def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
