@@ -19,12 +19,12 @@ TAG_REPORT_DTO = "reportDTO"
 TAG_INSTANCE_DTO = "instanceDTO"
 
 # Topic names of the usage job and of the text jobs.
-USAGE_INPUT_TOPIC = "iot-metering-stream-input"
-REPORT_OUTPUT_TOPIC = "periodical-report"
-TEXT_INPUT_TOPIC = "streams-plaintext-input"
-PIPE_OUTPUT_TOPIC = "streams-pipe-output"
-LINE_SPLIT_OUTPUT_TOPIC = "streams-linesplit-output"
-WORD_COUNT_OUTPUT_TOPIC = "streams-wordcount-output"
+USAGE_INPUT_TOPIC = "usage-input"
+REPORT_OUTPUT_TOPIC = "usage-reports"
+TEXT_INPUT_TOPIC = "text-input"
+PIPE_OUTPUT_TOPIC = "text-copy"
+LINE_SPLIT_OUTPUT_TOPIC = "text-words"
+WORD_COUNT_OUTPUT_TOPIC = "text-word-counts"
 
 # Table names of a folder of topic exports: <folder>/<name>.parquet.
 USAGE_FRAMES = "usage_frames"

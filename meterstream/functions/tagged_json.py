@@ -142,16 +142,16 @@ def single_object(text: Column) -> Column:
     """True when ``text`` is one JSON object and nothing else but white space.
 
     The parser reads the first value and ignores what follows, so the text
-    around it is checked separately: with string literals removed, it must
+    around it is checked separately: with string literals replaced by a digit, it must
     start with ``{``, end with ``}``, and the brackets between those two must
     be balanced on their own (``{}{}`` leaves ``}{``, which is not).
     """
-    skeleton = F.regexp_replace(text, _STRING_LITERAL, "")
+    skeleton = F.regexp_replace(text, _STRING_LITERAL, "0")
     brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
     inner = F.substring(brackets, F.lit(2), F.length(brackets) - F.lit(2))
     return (
-        skeleton.rlike("^" + _JSON_SPACE + r"\{")
-        & skeleton.rlike(r"\}" + _JSON_SPACE + "$")
+        skeleton.rlike(r"\A" + _JSON_SPACE + r"\{")
+        & skeleton.rlike(r"\}" + _JSON_SPACE + r"\z")
         & _balanced(inner)
     )
 

@@ -66,16 +66,17 @@ def distinct_words_approx(token_rows: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def heavy_hitters(token_rows: DataFrame, share: float = 0.001) -> DataFrame:
-    """Words taking at least ``share`` of all tokens, with their counts.
+def heavy_hitters(token_rows: DataFrame, share: float = 0.001, tracked: int = 200_000) -> DataFrame:
+    """Words taking at least ``share`` of all tokens, with approximate counts, in bounded memory.
 
-    Counts come from the distributed histogram, so they are exact. The
-    histogram (one row per distinct word, far smaller than the text) is
-    checkpointed to the shared folder, and the total is a scalar subquery
-    summing it, so the text is tokenised once.
+    Every task keeps a frequent-items sketch of at most ``tracked`` words, and
+    only sketches are merged, so no table of all words is built. Words just
+    below the share (by up to a twentieth) can appear as well.
     """
-    counts = count_words(token_rows).checkpoint(eager=True)
-    total = counts.select(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= total * F.lit(share)).select(
-        "word", F.col("count").alias("est_count")
+    least = share * 0.95
+    found = token_rows.agg(
+        F.expr(f"approx_top_k(word, {int(1 / least) + 1}, {tracked})").alias("top"), F.count(F.lit(1)).alias("tokens")
+    )
+    return found.select(F.explode("top").alias("top"), "tokens").where(F.col("top.count") >= F.col("tokens") * F.lit(least)).select(
+        F.col("top.item").alias("word"), F.col("top.count").alias("est_count")
     )

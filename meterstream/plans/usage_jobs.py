@@ -52,42 +52,34 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.accepted_usage(_usage_frames(spark, tables_dir))
 
 
+def _decoded_run(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The usage frames decoded once into a table of this run, split by outcome."""
+    return messages.decoded_once(_usage_frames(spark, tables_dir), f"{sinks.new_output(spark, job)}/frames")
+
+
 # ------------------------------------------------------------ decode, validate
 
 
 def source_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted usage records with their frame position and broker time."""
-    return _accepted(spark, tables_dir)
+    """Accepted usage records with their frame position and broker time; rejected frames stay in the run's quarantine table."""
+    return messages.accepted_of(_decoded_run(spark, tables_dir, "source_reports"))
 
 
 def validate_tagged_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every usage frame once, with ``ok`` or the reason it is rejected."""
-    reasons = messages.message_reasons(_usage_frames(spark, tables_dir), TAG_REPORT)
-    return reasons.select("partition", "offset", "reason")
+    """Every usage frame once, with ``ok`` or the reason it is rejected; rejected frames stay in the run's quarantine table."""
+    return _decoded_run(spark, tables_dir, "validate_tagged_json").select("partition", "offset", "reason")
 
 
 def validate_partial_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every partial-report frame with ``ok`` or the reason it is rejected."""
-    parsed = messages.parsed_frames(_report_frames(spark, tables_dir), TAG_REPORT_DTO)
-    return parsed.select("partition", "offset", "reason")
+    """Every partial-report frame with ``ok`` or the reason it is rejected; rejected frames stay in the run's quarantine table."""
+    decoded = messages.decoded_reports(once_per_frame(_report_frames(spark, tables_dir)), with_value=True)
+    kept = messages.split_by_outcome(decoded, f"{sinks.new_output(spark, 'validate_partial_reports')}/frames")
+    return kept.select("partition", "offset", "reason")
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected usage frames, bytes as received, with their reason."""
-    frames = _usage_frames(spark, tables_dir)
-    parsed = messages.parsed_frames(frames, TAG_REPORT)
-    rejected = parsed.where(~F.col("reason").isin(tj.OK, tj.NULL_VALUE))
-    return once_per_frame(
-        rejected.select(
-            "topic",
-            "partition",
-            "offset",
-            "broker_ms",
-            F.col("key").cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"),
-            "reason",
-        )
-    )
+    return messages.rejected_of(_decoded_run(spark, tables_dir, "quarantine"))
 
 
 def bad_message_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,8 +250,15 @@ def merge_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usage_reports(spark: SparkSession, tables_dir: str, period_ms: int = PERIOD_MS) -> DataFrame:
-    """The usage job as a batch backfill: one final JSON report per period."""
-    return usage.reports_from_records(_accepted(spark, tables_dir), period_ms, PRODUCT_ID)
+    """The usage job as a batch backfill: one final JSON report per period.
+
+    The run's folder keeps the rejected frames and the reports, written as
+    records with a null key; the written reports are returned.
+    """
+    run_dir = sinks.new_output(spark, "usage_reports")
+    run_usage_reports(spark, table_path(tables_dir, USAGE_FRAMES), f"{run_dir}/reports", f"{run_dir}/frames", period_ms)
+    written = spark.read.parquet(f"{run_dir}/reports")
+    return written.select("statistic_time", F.col("value").cast("string").alias("report"))
 
 
 def hourly_usage_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,15 +325,12 @@ def usage_reports_from_records(spark: SparkSession, tables_dir: str, period_ms:
     )
 
 
-def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usage records keyed by organisation and project and encoded as tagged JSON."""
-    records = read_table(spark, tables_dir, USAGE_RECORDS)
-    return records.select(
-        report_key("orgId", "project").alias("key"),
-        tj.encode_report(
-            F.col("orgId"), F.col("project"), F.col("timestamp"), F.col("recordNumber"), F.col("bytesNumber")
-        ).alias("value"),
-    )
+def publish_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish usage records, keyed by organisation and project, as tagged JSON; returns what was written."""
+    output_dir = output_dir or sinks.new_output(spark, "publish_reports")
+    run_publish_reports(spark, table_path(tables_dir, USAGE_RECORDS), output_dir)
+    written = spark.read.parquet(output_dir)
+    return written.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def daily_usage_by_org_project(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -487,8 +483,26 @@ def payload_size_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy
 
 
 def merge_partial_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partial reports of other billing instances merged per period key."""
-    return partials.merge_partials(partials.accepted_partials(_report_frames(spark, tables_dir)))
+    """Partial reports of other billing instances merged per period key.
+
+    The run's folder keeps the rejected frames and the merged reports, written
+    as records with a null key; what was written is returned.
+    """
+    run_dir = sinks.new_output(spark, "merge_partial_reports")
+    run_merge_partial_reports(spark, table_path(tables_dir, REPORT_FRAMES), f"{run_dir}/merged", f"{run_dir}/frames")
+    return spark.read.parquet(f"{run_dir}/merged").select(
+        F.col("period_key").alias("key"),
+        "period_end",
+        "product_id",
+        "statistic_time",
+        "line_count",
+        F.col("value").cast("string").alias("report"),
+    )
+
+
+def org_daily_usage_from_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily usage per organisation and property, as other billing instances report it."""
+    return partials.daily_usage(partials.accepted_partials(once_per_frame(_report_frames(spark, tables_dir))))
 
 
 def merge_partial_reports_with_grace(
@@ -527,31 +541,24 @@ def run_usage_reports(
     spark: SparkSession,
     frames_path: str,
     output_dir: str,
-    quarantine_dir: str,
+    decoded_dir: str,
     period_ms: int = PERIOD_MS,
     drop_copies: bool = True,
     frames: DataFrame | None = None,
+    strict: bool = False,
 ) -> None:
-    """Backfill job: decode every frame, quarantine rejects, write reports as null-key records.
-
-    ``frames`` may be given instead of a Parquet path (for instance a batch
-    read of a Kafka topic). Frames read from Kafka never repeat a
-    (topic, partition, offset), so ``drop_copies=False`` skips the shuffle
-    that removes copies from exports.
+    """Backfill job: decode every frame once, quarantine rejects, write reports as null-key records.
+
+    ``decoded_dir`` receives the decoded frames, split by outcome; its
+    ``outcome=rejected`` part is the quarantine table. With ``strict``, the
+    first rejected frame stops the job. ``frames`` may be given instead of a
+    Parquet path (for instance a batch read of a Kafka topic). Frames read
+    from Kafka never repeat a (topic, partition, offset), so
+    ``drop_copies=False`` skips the shuffle that removes copies from exports.
     """
     frames = read_frames(spark, frames_path) if frames is None else frames
-    parsed = messages.parsed_frames(frames, TAG_REPORT)
-    rejected = parsed.where(~F.col("reason").isin(tj.OK, tj.NULL_VALUE)).select(
-        "topic",
-        "partition",
-        "offset",
-        "broker_ms",
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        "reason",
-    )
-    sinks.append_records(once_per_frame(rejected), quarantine_dir)
-    reports = usage.reports_from_records(messages.accepted_usage(frames, drop_copies=drop_copies), period_ms, PRODUCT_ID)
+    decoded = messages.decoded_once(frames, decoded_dir, drop_copies, strict)
+    reports = usage.reports_from_records(messages.accepted_of(decoded), period_ms, PRODUCT_ID)
     sinks.append_records(sinks.reports_as_records(reports), output_dir)
 
 
@@ -588,27 +595,18 @@ def run_merge_partial_reports(
     spark: SparkSession,
     frames_path: str,
     output_dir: str,
-    quarantine_dir: str,
+    decoded_dir: str,
     grace_ms: int | None = None,
 ) -> None:
     """Merge partial reports of other billing instances, writing each merged report with a null key.
 
-    Rejected partial-report frames go to ``quarantine_dir`` with their
-    reason. With ``grace_ms``, partials arriving after the grace are left out.
+    ``decoded_dir`` receives the decoded frames, split by outcome; its
+    ``outcome=rejected`` part is the quarantine table. With ``grace_ms``,
+    partials arriving after the grace are left out.
     """
-    frames = read_frames(spark, frames_path)
-    parsed = messages.parsed_frames(frames, TAG_REPORT_DTO)
-    rejected = parsed.where(~F.col("reason").isin(tj.OK, tj.NULL_VALUE)).select(
-        "topic",
-        "partition",
-        "offset",
-        "broker_ms",
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        "reason",
-    )
-    sinks.append_records(rejected, quarantine_dir)
-    accepted = partials.accepted_partials(frames)
+    frames = once_per_frame(read_frames(spark, frames_path))
+    decoded = messages.split_by_outcome(messages.decoded_reports(frames, with_value=True), decoded_dir)
+    accepted = partials.with_event_time(decoded.where("outcome = 'accepted'").drop("reason", "value", "outcome"))
     if grace_ms is not None:
         accepted = lateness.mark_late(accepted, grace_ms).where(~F.col("late")).drop("late", "stream_ms")
     merged = partials.merge_partials(accepted)
@@ -616,7 +614,11 @@ def run_merge_partial_reports(
         merged.select(
             F.lit(None).cast("binary").alias("key"),
             sinks.utf8(F.col("report")).alias("value"),
+            F.col("key").alias("period_key"),
             "period_end",
+            "product_id",
+            "statistic_time",
+            "line_count",
         ),
         output_dir,
     )

@@ -1,16 +1,21 @@
 """Shared pieces of the streaming jobs: frame streams, run-to-end triggers, per-batch writes.
 
-Every job processes what is available and stops (``availableNow``); run it
-again on the same checkpoint to pick up new input. A scheduler or a
-long-running trigger can drive the same queries continuously.
+By default a job processes what is available and stops; run it again on the
+same checkpoint to pick up new input. With ``every`` (an interval such as
+``"3 seconds"``) it keeps running and its query handles are returned at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterstream.schemas import FRAME_SCHEMA
 
+# The columns that name a frame in the folders of write_new_frames.
+WRITTEN_FRAME = "topic string, partition int, offset bigint"
+
 
 def read_frames_stream(
     spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
@@ -29,17 +34,25 @@ def read_frames_stream(
     return reader.parquet(folder)
 
 
-def run_to_end(df: DataFrame, output_dir: str, checkpoint_dir: str, mode: str = "append") -> None:
-    """Run a stream into a Parquet folder (exactly-once file sink) until the available input is done."""
-    query = (
+def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+    """Start a stream: up to the end of the available input, or every so often until it is stopped."""
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def run_to_end(
+    df: DataFrame, output_dir: str, checkpoint_dir: str, mode: str = "append", every: str | None = None
+) -> StreamingQuery:
+    """Run a stream into a Parquet folder (exactly-once file sink); waits for its end unless ``every`` is given."""
+    writer = (
         df.writeStream.format("parquet")
         .outputMode(mode)
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    query = start(writer, every)
+    if not every:
+        query.awaitTermination()
+    return query
 
 
 def write_batch_once(batch: DataFrame, batch_id: int, output_dir: str) -> None:
@@ -47,6 +60,27 @@ def write_batch_once(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
 
+def write_new_frames(batch: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Write a micro-batch's frames to its own folder, each frame once over all batches.
+
+    Frames that an earlier batch wrote are left out; only rows in the batch's
+    range of offsets are compared. The folder of a replayed batch stays as it
+    is if it is complete.
+    """
+    spark = batch.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(output_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/batch={batch_id}/_SUCCESS")):
+        return
+    frames = batch.dropDuplicates(["topic", "partition", "offset"])
+    if files.exists(folder):
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        written = spark.read.schema(f"{WRITTEN_FRAME}, batch bigint").parquet(output_dir)
+        written = written.where((F.col("batch") != batch_id) & F.col("offset").between(low, high))
+        frames = frames.join(written, ["topic", "partition", "offset"], "left_anti")
+    frames.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+
+
 def run_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str) -> None:
     """Run a stream of (key, value) records into a Kafka topic until the available input is done.
 

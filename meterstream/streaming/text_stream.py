@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meterstream.config import TEXT_FRAMES, USAGE_FRAMES
 from meterstream.operators import text as T
 from meterstream.session import new_run_dir
 from meterstream.sources import sinks
 from meterstream.sources.frames import text_records
-from meterstream.streaming.runs import read_frames_stream, run_to_end, write_batch_once
+from meterstream.streaming.runs import read_frames_stream, run_to_end, start, write_batch_once, write_new_frames
 
 
 def pipe_records(frames: DataFrame) -> DataFrame:
@@ -38,25 +39,23 @@ def pipe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/out").select("key", "value")
 
 
-def mirror_topic(frames: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+def mirror_topic(
+    frames: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Mirror a topic's records unchanged, before any decoding, bad messages included.
 
-    Copies of a frame at the same (topic, partition, offset) inside a
-    micro-batch are written once. Each batch is written to its own folder,
-    replaced only if the batch itself is replayed.
+    Copies of a frame at the same (topic, partition, offset) are written once,
+    even if they are read in different batches or runs. With ``every`` the
+    query keeps running and is returned at once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        once = batch.select("topic", "partition", "offset", "key", "value").distinct()
-        write_batch_once(once.select("key", "value"), batch_id, output_dir)
+        write_new_frames(batch.select("topic", "partition", "offset", "key", "value"), batch_id, output_dir)
 
-    (
-        frames.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    query = start(frames.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir), every)
+    if not every:
+        query.awaitTermination()
+    return query
 
 
 def pipe_usage_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meterstream.config import MERGE_GRACE_MS, PERIOD_MS, PRODUCT_ID, REPORT_OUTPUT_TOPIC, TAG_REPORT, USAGE_FRAMES
 from meterstream.functions import tagged_json as tj
@@ -32,7 +33,8 @@ from meterstream.operators import messages
 from meterstream.operators.usage import arrival_order, merge_lines, sorted_lines
 from meterstream.session import new_run_dir
 from meterstream.sources import sinks
-from meterstream.streaming.runs import read_frames_stream, run_to_end, write_batch_once
+from meterstream.sources.frames import broker_ms
+from meterstream.streaming.runs import read_frames_stream, run_to_end, start, write_batch_once, write_new_frames
 
 BROKER_TIME = "broker"
 PROCESSING_TIME = "processing"
@@ -68,26 +70,37 @@ def accepted_stream(
 ) -> DataFrame:
     """Accepted usage records of a frame stream with event time ``ts``, a watermark and their ``window``.
 
+    For broker and processing time the watermark follows every frame, rejected
+    ones too: any frame shows that time has passed, so a period closes even if
+    nothing is accepted after it.
+
     Copies of a frame are dropped by frame id within their period: the
     copy-removal state and its late rule both follow the period end, exactly
     as the window totals do, so the removal never drops a record the totals
     would still accept, and its state goes when the period closes.
     """
-    parsed = tj.with_decoded(messages.parsed_frames(frames, TAG_REPORT), (TAG_REPORT,))
-    accepted = parsed.where((F.col("reason") == tj.OK) & F.col("key").isNotNull())
+    early = time_source != PAYLOAD_TIME
+    if early:
+        stamped = frames.withColumn("broker_ms", broker_ms()).withColumn("ts", event_time_column(time_source))
+        frames = stamped.drop("broker_ms").withWatermark("ts", _ms(watermark_ms))
+    parsed = tj.with_decoded(messages.parsed_frames(frames, TAG_REPORT, ("ts",) if early else ()), (TAG_REPORT,))
+    wanted = (F.col("reason") == tj.OK) & F.col("key").isNotNull()
+    if early:
+        # The filter reads ts, which keeps the optimizer from moving it below the watermark.
+        accepted = parsed.where(F.when(F.col("ts").isNotNull(), wanted))
+    else:
+        accepted = parsed.where(wanted).withColumn("ts", event_time_column(time_source)).withWatermark("ts", _ms(watermark_ms))
     return (
-        accepted.withColumn("ts", event_time_column(time_source))
-        .withWatermark("ts", _ms(watermark_ms))
-        .withColumn("window", F.window("ts", _period(period_ms)))
+        accepted.withColumn("window", F.window("ts", _period(period_ms)))
         .dropDuplicates(["topic", "partition", "offset", "window"])
         .withColumn("units", billable_units("recordNumber", "bytesNumber"))
     )
 
 
 def rejected_stream(frames: DataFrame) -> DataFrame:
-    """Rejected usage frames with their reason, bytes as received (null values skipped)."""
+    """Rejected usage frames with their reason, bytes as received (null keys and values are skipped)."""
     parsed = messages.parsed_frames(frames, TAG_REPORT)
-    return parsed.where(~F.col("reason").isin(tj.OK, tj.NULL_VALUE)).select(
+    return parsed.where(~F.col("reason").isin(tj.OK, tj.NULL_VALUE) & F.col("key").isNotNull()).select(
         "topic",
         "partition",
         "offset",
@@ -168,7 +181,8 @@ def run_usage_report_stream(
     product_id: int = PRODUCT_ID,
     bootstrap_servers: str | None = None,
     report_topic: str = REPORT_OUTPUT_TOPIC,
-) -> None:
+    every: str | None = None,
+) -> list[StreamingQuery]:
     """Process all available frames: reports as null-key records, rejects to quarantine.
 
     With ``bootstrap_servers`` each batch's reports are also published to
@@ -180,7 +194,9 @@ def run_usage_report_stream(
     with no state of its own and writes the batch's reports to the batch's
     own folder (rewritten only if Spark replays that very batch).
 
-    Rejected frames go to ``quarantine/`` once per frame within a batch.
+    Rejected frames go to ``quarantine/``, each once, whatever batch or run
+    reads its copies. With ``every`` (an interval) the two queries keep running
+    and are returned at once; otherwise the call waits for their end.
     ``run_dir`` holds ``reports/``, ``quarantine/`` and their checkpoints; a
     second call on the same ``run_dir`` resumes from the checkpoints and
     processes only new frames.
@@ -201,24 +217,22 @@ def run_usage_report_stream(
     quarantine_dir = f"{run_dir}/quarantine"
 
     def write_rejected(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.distinct(), batch_id, quarantine_dir)
+        write_new_frames(batch, batch_id, quarantine_dir)
 
     # The two queries share the source but keep their own checkpoints; they
-    # run side by side and the call returns when both are done.
+    # run side by side.
+    outputs = {
+        "reports": closed_lines(frames, period_ms, grace_ms, time_source).writeStream.foreachBatch(write_reports),
+        "quarantine": rejected_stream(frames).writeStream.foreachBatch(write_rejected),
+    }
     queries = [
-        closed_lines(frames, period_ms, grace_ms, time_source)
-        .writeStream.foreachBatch(write_reports)
-        .option("checkpointLocation", f"{run_dir}/checkpoints/reports")
-        .trigger(availableNow=True)
-        .start(),
-        rejected_stream(frames)
-        .writeStream.foreachBatch(write_rejected)
-        .option("checkpointLocation", f"{run_dir}/checkpoints/quarantine")
-        .trigger(availableNow=True)
-        .start(),
+        start(writer.option("checkpointLocation", f"{run_dir}/checkpoints/{name}"), every)
+        for name, writer in outputs.items()
     ]
-    for query in queries:
-        query.awaitTermination()
+    if not every:
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
 
 def written_batch(records: DataFrame, batch_id: int, reports_dir: str) -> DataFrame:
@@ -329,16 +343,22 @@ def scan_window_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stamp each streamed usage record with the wall-clock time of the micro-batch reading it."""
+    """Stamp each streamed usage record, once, with the wall-clock time of the micro-batch reading it."""
     run_dir = new_run_dir(spark, "processing_time")
     frames = read_frames_stream(spark, tables_dir, USAGE_FRAMES)
-    parsed = tj.with_decoded(messages.parsed_frames(frames, TAG_REPORT), (TAG_REPORT,))
-    stamped = parsed.where((F.col("reason") == tj.OK) & F.col("key").isNotNull()).select(
-        "partition",
-        "offset",
-        "key",
-        "broker_ms",
-        F.unix_millis(F.current_timestamp()).alias("processing_ms"),
-    )
-    run_to_end(stamped, f"{run_dir}/out", f"{run_dir}/checkpoint")
-    return spark.read.parquet(f"{run_dir}/out")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        accepted = messages.parsed_frames(batch, TAG_REPORT, ("processing_ms",))
+        accepted = accepted.where((F.col("reason") == tj.OK) & F.col("key").isNotNull())
+        write_new_frames(accepted.drop("_v", "value"), batch_id, f"{run_dir}/out")
+
+    stamped = frames.withColumn("processing_ms", F.unix_millis(F.current_timestamp()))
+    start(stamped.writeStream.foreachBatch(write).option("checkpointLocation", f"{run_dir}/checkpoint")).awaitTermination()
+    return spark.read.parquet(f"{run_dir}/out").select("partition", "offset", "key", "broker_ms", "processing_ms")
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected frames that the streaming usage job keeps, each once."""
+    run_dir = new_run_dir(spark, "stream_quarantine")
+    run_usage_report_stream(read_frames_stream(spark, tables_dir, USAGE_FRAMES), run_dir)
+    return read_quarantine(spark, run_dir)

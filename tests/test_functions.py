@@ -112,6 +112,12 @@ MESSAGES = [
     '{"_t":"report","orgId":"a \\"quoted\\" {brace}","project":"]"}',
     '{"_t":"report","orgId":true}',
     None,
+    '{"_t":"report","orgId":"o1"} "junk"',
+    '{"_t":"report","orgId":"o1"}""',
+    '{"_t":"report","orgId":"o1"}\u0085',
+    '{"_t":"report","orgId":"o1"}\u2028',
+    '{"_t":"report","orgId":"a } b"}',
+    '{"_t":"reportDTO","reportList":[]} "junk"',
 ]
 
 

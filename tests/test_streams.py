@@ -30,7 +30,8 @@ def broker_records(tables):
 def test_usage_stream_matches_batch_on_closed_periods(spark, tables, broker_records):
     got = {r.statistic_time: json.loads(r.report) for r in S.usage_reports_stream(spark, tables).collect()}
     batch = brute.reports(broker_records)
-    max_broker = max(r["broker_ms"] for r in broker_records)
+    frames = spark.read.parquet(f"{tables}/usage_frames.parquet")
+    max_broker = frames.agg(F.max(F.unix_millis("timestamp"))).first()[0]
     for t in batch:
         if t + 33_000 <= max_broker:
             assert t in got
@@ -66,7 +67,7 @@ def test_usage_stream_restart_gives_same_output(spark, tables):
 
 def test_final_results_and_held_state_cover_batch(spark, tables, broker_records):
     run_dir = new_run_dir(spark, "final_results_test")
-    S.run_final_results(R.read_frames_stream(spark, tables, "usage_frames"), run_dir)
+    S.run_final_results(R.read_frames_stream(spark, tables, "usage_frames"), run_dir, grace_ms=3_600_000)
     emitted = {(r.key, r.period_end): (r.units, r.bytes) for r in spark.read.parquet(f"{run_dir}/out").collect()}
     held = {(r.key, r.period_end): (r.units, r.bytes) for r in S.held_window_state(spark, f"{run_dir}/checkpoint").collect()}
     batch = {g: (t["units"], t["bytes"]) for g, t in brute.window_totals(broker_records).items()}
@@ -125,14 +126,41 @@ def test_stream_quarantine_holds_every_rejected_frame(spark, tables):
     want = Counter()
     for r in brute.frames_once(read_rows(f"{tables}/usage_frames.parquet")):
         reason = brute.reason(r["value"])
-        if reason not in ("ok", "null_value"):
+        if reason not in ("ok", "null_value") and r["key"] is not None:
             want[(r["partition"], r["offset"], reason)] += 1
     assert got == want
 
 
 def test_report_job_state_scan(spark, tables, broker_records):
     run_dir = new_run_dir(spark, "report_state")
-    S.run_usage_report_stream(R.read_frames_stream(spark, tables, "usage_frames"), run_dir)
+    S.run_usage_report_stream(R.read_frames_stream(spark, tables, "usage_frames"), run_dir, grace_ms=3_600_000)
     held = {(r.key, r.period_end): r.units for r in S.held_window_state(spark, f"{run_dir}/checkpoints/reports").collect()}
     batch = {g: t["units"] for g, t in brute.window_totals(broker_records).items()}
     assert held and all(batch[g] >= u for g, u in held.items())
+
+
+def test_copies_in_later_batches_are_written_once(spark, tables):
+    """Frames that come again in another file, batch or run appear once in the mirror and in the quarantine."""
+    run_dir = new_run_dir(spark, "copies_test")
+    frames = spark.read.parquet(f"{tables}/usage_frames.parquet").where("partition = 3")
+    distinct = frames.select("topic", "partition", "offset").distinct().count()
+    for part in "ab":
+        frames.coalesce(1).write.parquet(f"{run_dir}/source/{part}")
+        TS.mirror_topic(R.read_frames_stream(spark, f"{run_dir}/source", max_files_per_trigger=1), f"{run_dir}/mirror", f"{run_dir}/cp")
+        S.run_usage_report_stream(R.read_frames_stream(spark, f"{run_dir}/source", max_files_per_trigger=1), f"{run_dir}/job")
+    assert spark.read.parquet(f"{run_dir}/mirror").count() == distinct
+    rejected = S.read_quarantine(spark, f"{run_dir}/job")
+    assert rejected.count() == rejected.select("topic", "partition", "offset").distinct().count() > 0
+
+
+def test_timed_trigger_keeps_running(spark, tables):
+    run_dir = new_run_dir(spark, "timed_test")
+    frames = spark.read.parquet(f"{tables}/usage_frames.parquet").limit(50)
+    frames.write.parquet(f"{run_dir}/source/a")
+    query = TS.mirror_topic(R.read_frames_stream(spark, f"{run_dir}/source"), f"{run_dir}/mirror", f"{run_dir}/cp", every="1 second")
+    query.processAllAvailable()
+    first = spark.read.parquet(f"{run_dir}/mirror").count()
+    spark.read.parquet(f"{tables}/usage_frames.parquet").write.parquet(f"{run_dir}/source/b")
+    query.processAllAvailable()
+    assert query.isActive and spark.read.parquet(f"{run_dir}/mirror").count() > first > 0
+    query.stop()

@@ -88,7 +88,7 @@ def test_quarantine_keeps_rejected_frames_with_reason(spark, tables, frames):
     want = Counter()
     for r in brute.frames_once(frames):
         reason = brute.reason(r["value"])
-        if reason not in ("ok", "null_value"):
+        if reason not in ("ok", "null_value") and r["key"] is not None:
             want[(r["partition"], r["offset"], r["value"], reason)] += 1
     assert got == want
 
@@ -109,3 +109,18 @@ def test_job_runners_write_records(spark, tables, frames):
     merged = spark.read.parquet(f"{run_dir}/merged")
     assert merged.count() == U.merge_partial_reports(spark, tables).count()
     assert merged.where("key IS NOT NULL").count() == 0
+
+
+def test_strict_mode_stops_at_a_rejected_frame(spark, tables):
+    from meterstream.session import new_run_dir
+
+    run_dir = new_run_dir(spark, "strict")
+    with pytest.raises(Exception, match="is rejected"):
+        U.run_usage_reports(spark, f"{tables}/usage_frames.parquet", f"{run_dir}/reports", f"{run_dir}/frames", strict=True)
+
+
+def test_partial_reports_hold_one_line_keyed_by_period(spark, tables, frames):
+    want = Counter()
+    for period_end, report in brute.reports(brute.accepted_usage(frames)).items():
+        want[str(period_end)] += len(report[0]["reportList"])
+    assert Counter(r.new_key for r in U.partial_reports(spark, tables).collect()) == want
