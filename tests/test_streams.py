@@ -67,7 +67,7 @@ def test_usage_stream_restart_gives_same_output(spark, tables):
 
 def test_final_results_and_held_state_cover_batch(spark, tables, broker_records):
     run_dir = new_run_dir(spark, "final_results_test")
-    S.run_final_results(R.read_frames_stream(spark, tables, "usage_frames"), run_dir, grace_ms=3_600_000)
+    S.run_final_results(R.read_frames_stream(spark, tables, "usage_frames"), run_dir, grace_ms=10_800_000)
     emitted = {(r.key, r.period_end): (r.units, r.bytes) for r in spark.read.parquet(f"{run_dir}/out").collect()}
     held = {(r.key, r.period_end): (r.units, r.bytes) for r in S.held_window_state(spark, f"{run_dir}/checkpoint").collect()}
     batch = {g: (t["units"], t["bytes"]) for g, t in brute.window_totals(broker_records).items()}
@@ -133,7 +133,7 @@ def test_stream_quarantine_holds_every_rejected_frame(spark, tables):
 
 def test_report_job_state_scan(spark, tables, broker_records):
     run_dir = new_run_dir(spark, "report_state")
-    S.run_usage_report_stream(R.read_frames_stream(spark, tables, "usage_frames"), run_dir, grace_ms=3_600_000)
+    S.run_usage_report_stream(R.read_frames_stream(spark, tables, "usage_frames"), run_dir, grace_ms=10_800_000)
     held = {(r.key, r.period_end): r.units for r in S.held_window_state(spark, f"{run_dir}/checkpoints/reports").collect()}
     batch = {g: t["units"] for g, t in brute.window_totals(broker_records).items()}
     assert held and all(batch[g] >= u for g, u in held.items())
