@@ -29,7 +29,7 @@ from meterstream.llm.tables import read_table, small_batches, stored, text_or_em
 #: Queues at most; sources are dealt into them by hash, which bounds what a task must know of the others.
 QUEUES = 1 << 14
 #: Words whose ids a worker remembers.
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 800_000
 
 
 @cache
