@@ -30,7 +30,7 @@ def fold(id_col: str, folds: int) -> Column:
 
 def _extract(batches: Iterable[pa.RecordBatch], features: Features) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [found.astype(np.int64).tobytes() for found in row_features(batch.column("text"), features)]
+        rows = [found.tobytes() for found in row_features(batch.column("text"), features)]
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(rows, pa.binary())], ["id", "label", "features"])
 
 
@@ -52,14 +52,14 @@ def training_texts(docs: DataFrame, labels: DataFrame, label_col: str, most_rows
 
 
 def with_features(texts: DataFrame, features: Features) -> DataFrame:
-    """``id``, ``label`` and the ``features`` (64-bit integers, as bytes) of training texts."""
+    """``id``, ``label`` and the ``features`` (integers, as bytes) of training texts."""
     return texts.mapInArrow(partial(_extract, features=features), f"id {texts.schema['id'].dataType.simpleString()}, label int, features binary")
 
 
-def training_rows(texts: DataFrame, features: Features) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features and labels (0 or 1) of the bounded training texts, in the order of their identifiers."""
+def training_rows(texts: DataFrame, features: Features, kind: type = np.int64) -> tuple[list[np.ndarray], np.ndarray]:
+    """Features and labels (0 or 1) of the bounded training texts, in the order of their identifiers; ``kind`` is the features' integer type."""
     found = sorted(with_features(texts, features).collect(), key=lambda row: row[:2])
-    return [np.frombuffer(row[2], np.int64) for row in found], np.array([row[1] for row in found], np.int64)
+    return [np.frombuffer(row[2], kind) for row in found], np.array([row[1] for row in found], np.int64)
 
 
 def calibrate(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:

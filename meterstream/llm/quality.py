@@ -38,7 +38,7 @@ def quality_features(data: np.ndarray, offsets: np.ndarray, longest: int = 4) ->
         for size in range(1, min(longest, len(kinds)) + 1):
             total = total[: len(kinds) - size + 1] * np.uint64(64) + kinds[size - 1 :]
             runs.append(mix(np.unique(total) + np.uint64(size << 40)))
-        found.append(np.unique(np.concatenate(runs) >> np.uint64(64 - BITS)).astype(np.int64))
+        found.append(np.unique(np.concatenate(runs) >> np.uint64(64 - BITS)).astype(np.int32))
     return found
 
 
@@ -75,7 +75,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: i
 
     def descend(train: np.ndarray) -> tuple[np.ndarray, float]:
         weights, bias, dual = np.zeros(1 << BITS), 0.0, np.zeros(len(rows))
-        values = {k: ratios[rows[k]] / max(1e-9, np.sqrt((ratios[rows[k]] ** 2).sum() + 1e-12)) for k in train}
+        values = {k: (ratios[rows[k]] / np.sqrt((ratios[rows[k]] ** 2).sum() + 1e-12)).astype(np.float32) for k in train}
         most = cost * len(train) / (2 * np.bincount(labels[train], minlength=2).clip(1))
         for _ in range(passes):
             for k in rng.permutation(train):
@@ -108,7 +108,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
     """
     small_batches(docs.sparkSession)
     texts = training_texts(docs, labels, label_col, training_rows_at_most, id_col, text_col)
-    model = fit(*training_rows(texts, quality_features))
+    model = fit(*training_rows(texts, quality_features, np.int32))
     return scored(docs, quality_features, partial(margin, model=model), model.curve, id_col, text_col)
 
 
