@@ -5,10 +5,14 @@ of that matrix with its transpose holds every pair's overlap. Only blocks of
 the product that can hold a similar pair are computed:
 
 1. Documents with equal sets are one row of the matrix.
-2. The columns are dealt into more groups than two similar documents can have
-   differing n-grams, so a similar pair agrees on a whole group. Documents
-   that agree on one are candidates, and linked candidates form clusters.
-3. Each cluster is cut into blocks of rows. A task multiplies one pair of
+2. A document's size bounds how many of its n-grams a similar one can lack.
+   Documents with more n-grams of their own than that link with nothing. A
+   slice of the columns shows it for most documents.
+3. The n-grams of the others are ordered from rare to frequent. Similar
+   documents share one of their rarest, one more than the bound. Documents
+   that do are candidates, and linked candidates form clusters. Passages
+   that many documents share come last, so they link no clusters.
+4. Each cluster is cut into blocks of rows. A task multiplies one pair of
    blocks, drops the pairs below the overlap that their sizes demand, and
    returns a spanning forest of the rest, never all pairs.
 """
@@ -21,59 +25,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterstream.llm.components import connected
 from meterstream.llm.tables import by_key, flat_text, read_table, row_slices, small_batches, stored, text_or_empty
-from meterstream.llm.words import mix, shingles, split_words
+from meterstream.llm.words import shingles, split_words
 
 #: N-grams in one block of the matrix product.
 BLOCK_NGRAMS = 1_500_000
 
 
-def _column_groups(size: int, similarity: int) -> list[int]:
-    """The numbers of column groups under which a document of this size looks for partners.
-
-    Sizes fall into classes. A pair uses the class of its larger document, so
-    a document also serves the next class if a partner can lie there. In a
-    class up to size u, similar documents differ in at most
-    2 u (100 - s) / (100 + s) n-grams; with two groups more than that, they
-    agree on two groups. Documents that may not differ at all need no group.
-    """
-    growth = max(1.3, 100 / similarity)
-    upper = 1
-    while upper < size:
-        upper = int(upper * growth) + 1
-    found = []
-    for top in [upper, int(upper * growth) + 1]:
-        if top == upper or 100 * size >= similarity * (upper + 1):
-            differing = 2 * top * (100 - similarity) // (100 + similarity)
-            found += [differing + 2] * (differing > 0)
-    return found
-
-
-def group_signatures(ngrams: np.ndarray, similarity: int) -> np.ndarray:
-    """One hash for each group of columns in which a document has n-grams.
-
-    ``ngrams`` are sorted, so a group is a range of hash values. Empty groups
-    are left out if there is one at most: of the two groups that similar
-    documents agree on, another is left. Otherwise they are kept.
-    """
-    out = []
-    high = ngrams >> np.uint64(32)
-    for groups in _column_groups(len(ngrams), similarity):
-        group = ((high * np.uint64(groups)) >> np.uint64(32)).astype(np.int64)
-        first = np.flatnonzero(np.diff(group, prepend=-1))
-        sums, names = np.add.reduceat(mix(ngrams), first), group[first]
-        if groups - len(first) > 1:
-            filled, names = sums, np.arange(groups)
-            sums = np.zeros(groups, np.uint64)
-            sums[group[first]] = filled
-        out.append(mix(sums ^ mix(names.astype(np.uint64) + np.uint64(groups << 32))))
-    return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
-
-
 def _ngram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     data, offsets = flat_text(column)
     for low, high in row_slices(offsets):
@@ -83,16 +45,66 @@ def _ngram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def _describe(batches: Iterable[pa.RecordBatch], size: int, similarity: int) -> Iterator[pa.RecordBatch]:
-    """Size, digest and group signatures of each document's set."""
+    """Size and digest of each document's set, and its n-grams in a slice of the columns.
+
+    The slice holds somewhat more than the share of n-grams that a similar document can lack.
+    """
+    end = np.uint64(min(0.05 + 1.25 * (100 - similarity) / 100, 0.99) * 2**64)
     for batch in batches:
-        counts, digests, found = [], [], []
+        counts, digests, found = [], [], [np.zeros(0, np.uint64)]
         for ngrams in _ngram_sets(batch.column("text"), size):
             counts.append(len(ngrams))
             digests.append(hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest())
-            found.append(group_signatures(ngrams, similarity))
-        ends = np.cumsum([0, *map(len, found)])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), lists], ["doc", "n", "digest", "groups"])
+            found.append(ngrams[: np.searchsorted(ngrams, end)].copy())
+        ends = np.cumsum([len(own) for own in found])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), lists], ["doc", "n", "digest", "slice"])
+
+
+def _incidence(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """One row for each n-gram of each document, with the size of the document's set."""
+    for batch in batches:
+        docs, low = batch.column("doc").to_numpy(), 0
+        for part in _parts(_ngram_sets(batch.column("text"), size)):
+            sizes = np.array([len(ngrams) for ngrams in part])
+            columns = np.repeat(docs[low : low + len(part)], sizes), np.repeat(sizes, sizes), np.concatenate(part).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["doc", "n", "ngram"])
+            low += len(part)
+
+
+def _parts(sets: Iterable[np.ndarray], most: int = 1 << 18) -> Iterator[list[np.ndarray]]:
+    """The sets in lists that end once they hold ``most`` n-grams."""
+    part, held = [], 0
+    for ngrams in sets:
+        part.append(ngrams)
+        held += len(ngrams)
+        if held >= most:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
+def _clusters(texts: DataFrame, size: int, similarity: int) -> DataFrame:
+    """``node`` and ``component`` of the documents that share one of their rarest n-grams."""
+    incidence = texts.mapInArrow(partial(_incidence, size=size), "doc long, n long, ngram long")
+    # Both tables of n-grams are stored, so that a frequent one can be split when it is joined.
+    shared = stored(incidence.groupBy("ngram").agg(F.count("*").alias("many")).where("many > 1"))
+    own = Window.partitionBy("doc")
+    rarest = stored(
+        incidence.join(shared, "ngram")
+        .withColumn("place", F.row_number().over(own.orderBy("many", "ngram")))
+        .withColumn("unshared", F.col("n") - F.count("*").over(own))
+        .where(F.col("unshared") + F.col("place") <= _most_lacking(similarity) + 1)
+        .select("doc", "ngram")
+    )
+    heads = stored(rarest.groupBy("ngram").agg(F.min("doc").alias("head"), F.count("*").alias("many")).where("many > 1").drop("many"))
+    return connected(rarest.join(heads, "ngram").select(F.col("doc").alias("a"), F.col("head").alias("b")))
+
+
+def _most_lacking(similarity: int) -> "F.Column":
+    """How many of a document's ``n`` n-grams a similar document can lack."""
+    return F.expr(f"n * {100 - similarity} div 100")
 
 
 def multiply(left: list[np.ndarray], right: list[np.ndarray], similarity: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -179,15 +191,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), text_or_empty(text_col).alias("text"))
-    described = stored(texts.mapInArrow(partial(_describe, size=size, similarity=similarity), "doc long, n long, digest binary, groups array<long>"))
+    described = stored(texts.mapInArrow(partial(_describe, size=size, similarity=similarity), "doc long, n long, digest binary, slice array<long>"))
     same = stored(
-        described.where("n > 0 and doc is not null")
-        .groupBy("digest")
-        .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("groups").alias("groups"))
+        described.where("n > 0 and doc is not null").groupBy("digest").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("n").alias("n"))
     )
-    member = same.select("doc", F.explode("groups").alias("group"))
-    heads = member.groupBy("group").agg(F.min("doc").alias("head"), F.count("*").alias("many")).where("many > 1")
-    clusters = connected(member.join(heads, "group").select(F.col("doc").alias("a"), F.col("head").alias("b")))
+    lone = described.select("doc", F.explode("slice").alias("ngram")).groupBy("ngram").agg(F.count("*").alias("many"), F.min("doc").alias("doc")).where("many = 1")
+    unshared = lone.groupBy("doc").agg(F.count("*").alias("unshared"))
+    likely = same.join(unshared, "doc", "left").where(F.coalesce("unshared", F.lit(0)) <= _most_lacking(similarity))
+    texts = stored(texts.join(likely.select("doc"), "doc").dropDuplicates(["doc"]))
+    clusters = _clusters(texts, size, similarity)
     found = clusters.select(F.col("node").alias("doc"), F.col("component").alias("cluster")).join(same.select("doc", "n", "copies"), "doc")
     blocks = found.groupBy("cluster").agg(F.ceil(F.sum("n") / F.lit(block_ngrams)).cast("int").alias("blocks"))
     dealt = stored(
