@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterstream.llm.components import connected
 from meterstream.llm.tables import small_batches, stored, text_or_empty
 from meterstream.llm.words import mix, split_words
 
@@ -71,6 +70,22 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("message"), pa.array(own, pa.string()), pa.array(hashes, pa.list_(pa.int64())), pa.array(quoted, kind)], ["message", "own", "own_hashes", "quoted"])
 
 
+def first_messages(parents: DataFrame) -> DataFrame:
+    """``message`` and the ``first`` message of its conversation, for every message with a ``parent``.
+
+    Each pass doubles how many replies a message looks back, so a chain of a
+    million replies takes 20 passes. Messages that reached their first one
+    are not joined again.
+    """
+    above = stored(parents.select("message", F.col("parent").alias("first"), F.lit(True).alias("open")))
+    while not above.where("open").isEmpty():
+        further = above.select(F.col("message").alias("first"), F.col("first").alias("next"), F.col("open").alias("next_open"))
+        moved = above.where("open").join(further, "first", "left")
+        moved = moved.select("message", F.coalesce("next", "first").alias("first"), F.coalesce("next_open", F.lit(False)).alias("open"))
+        above = stored(above.where("not open").unionByName(moved))
+    return above.select("message", "first")
+
+
 def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Conversations of messages: ``conversation``, ``position``, ``parent``, ``depth`` and the message's own ``text``.
 
@@ -101,11 +116,10 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     near = both.withColumn("near", F.max("author").over(time)).where("reader is not null")
     found = near.join(ends, ["hash", "slice"]).select("reader", "level", F.coalesce("near", "before").alias("author")).where("author is not null")
     parents = stored(found.groupBy(F.col("reader").alias("message")).agg(F.min(F.struct("level", -F.col("author"))).alias("best")).select("message", (-F.col("best.col2")).alias("parent")))
-    threads = connected(parents.select(F.col("message").alias("a"), F.col("parent").alias("b"))).withColumnRenamed("node", "message")
-    told = parsed.join(parents, "message", "left").join(threads, "message", "left")
+    told = parsed.join(parents, "message", "left").join(first_messages(parents), "message", "left")
     order = Window.partitionBy("conversation").orderBy("message")
     return told.select(
-        F.coalesce("component", "message").alias("conversation"),
+        F.coalesce("first", "message").alias("conversation"),
         "message",
         "parent",
         F.coalesce(F.array_max("quoted.level"), F.lit(0)).alias("depth"),

@@ -202,6 +202,12 @@ def test_quotation_linking(spark):
     }
 
 
+def test_first_message_of_long_chains(spark):
+    parents = [(k, k - 1) for k in range(1, 40)] + [(k, 50) for k in range(51, 60)] + [(70, 55)]
+    got = chat_quotes.first_messages(spark.createDataFrame(parents, "message long, parent long")).collect()
+    assert {r.message: r.first for r in got} == {k: 0 if k < 40 else 50 for k, _ in parents}
+
+
 def test_empty_tables(empty):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     for result in (exact_dedup.mark_copies(empty), jaccard_join.near_copies(empty), personal_data.find_personal_data(empty), packing.pack(empty, path)):
