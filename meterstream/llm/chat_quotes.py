@@ -7,16 +7,15 @@ gives every message its parent, and the parents give the conversations.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterstream.llm.tables import small_batches, stored, text_or_empty
-from meterstream.llm.words import mix, split_words
 
 #: How far apart identifiers in one slice of time can be.
 SLICE = 1 << 24
@@ -46,12 +45,8 @@ def split_quotes(text: str) -> list[tuple[int, str]]:
 
 def passage_hash(passage: str) -> int | None:
     """A hash of the passage's words in lower case, whatever its white space; none without words."""
-    data = np.frombuffer(passage.encode(), np.uint8)
-    words = split_words(data, np.array([0, len(data)])).hash
-    if not len(words):
-        return None
-    place = mix(np.arange(1, len(words) + 1, dtype=np.uint64))
-    return int((mix(words) * (place | np.uint64(1))).sum().view(np.int64))
+    words = passage.lower().split()
+    return int.from_bytes(hashlib.blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True) if words else None
 
 
 _PARSED = "message long, own string, own_hashes array<long>, quoted array<struct<level: int, hash: long>>"
