@@ -456,6 +456,26 @@ def duplicate_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def strict_stop_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a strict usage job would stop in each topic partition, and the accepted records before and behind that frame.
+
+    Nothing stops here: the frames are decoded with quarantine, as by default.
+    :func:`run_usage_reports` with ``strict`` is the run that ends at such a frame.
+    """
+    decoded = _decoded_run(spark, tables_dir, "strict_stop_points")
+    first = F.min(F.struct("offset", "reason")).alias("stop")
+    stops = decoded.where("outcome = 'rejected'").groupBy("partition").agg(first).select("partition", "stop.*")
+    accepted = messages.accepted_of(decoded).select("partition", F.col("offset").alias("at"))
+    return (
+        stops.join(accepted, "partition", "left")
+        .groupBy("partition", "offset", "reason")
+        .agg(
+            F.count(F.when(F.col("at") < F.col("offset"), 1)).alias("accepted_before"),
+            F.count(F.when(F.col("at") > F.col("offset"), 1)).alias("accepted_after"),
+        )
+    )
+
+
 def active_keys_per_hour_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Records and an estimate of distinct record keys per UTC hour of event time (HyperLogLog++)."""
     records = _accepted(spark, tables_dir)
@@ -505,6 +525,27 @@ def org_daily_usage_from_partials(spark: SparkSession, tables_dir: str) -> DataF
     return partials.daily_usage(partials.accepted_partials(once_per_frame(_report_frames(spark, tables_dir))))
 
 
+def billing_instances_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily usage per organisation and property as billed here and as other billing instances report it.
+
+    A side without lines counts as 0. Both sides are summed in one grouping,
+    in which null organisations and properties match each other.
+    """
+    sides = {"own": daily_usage_by_org_project, "other": org_daily_usage_from_partials}
+
+    def lines_of(side: str) -> DataFrame:
+        values = [
+            (F.col(c) if name == side else F.lit(0)).cast(kind).alias(f"{name}_{c}")
+            for name in sides
+            for c, kind in (("usage", "double"), ("lines", "bigint"))
+        ]
+        return sides[side](spark, tables_dir).select("day", "ouId", "propertyName", *values)
+
+    both = lines_of("own").unionByName(lines_of("other")).groupBy("day", "ouId", "propertyName")
+    columns = ("own_usage", "own_lines", "other_usage", "other_lines")
+    return both.agg(*[F.sum(c).alias(c) for c in columns]).withColumn("difference", F.col("own_usage") - F.col("other_usage"))
+
+
 def merge_partial_reports_with_grace(
     spark: SparkSession, tables_dir: str, grace_ms: int = MERGE_GRACE_MS
 ) -> DataFrame:

@@ -58,6 +58,33 @@ def test_duplicate_delivery_audit(spark, tables, frames, records):
     assert got == want
 
 
+def test_strict_stop_points(spark, tables, frames, records):
+    rejected = defaultdict(list)
+    for r in brute.frames_once(frames):
+        if r["key"] is not None and r["value"] is not None and (reason := brute.reason(r["value"])) != "ok":
+            rejected[r["partition"]].append((r["offset"], reason))
+    want = set()
+    for partition, found in rejected.items():
+        offset, reason = min(found)
+        own = [r["offset"] for r in records if r["partition"] == partition]
+        want.add((partition, offset, reason, sum(o < offset for o in own), sum(o > offset for o in own)))
+    got = [tuple(r) for r in U.strict_stop_points(spark, tables).collect()]
+    assert want and set(got) == want and len(got) == len(want)
+
+
+def test_billing_instances_reconciliation(spark, tables):
+    own, other = (
+        {(r.day, r.ouId, r.propertyName): (r.usage, r.lines) for r in job(spark, tables).collect()}
+        for job in (U.daily_usage_by_org_project, U.org_daily_usage_from_partials)
+    )
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in U.billing_instances_reconciliation(spark, tables).collect()}
+    assert got.keys() == own.keys() | other.keys()
+    for key, (own_usage, own_lines, other_usage, other_lines, difference) in got.items():
+        assert (own_usage, own_lines) == own.get(key, (0, 0))
+        assert (other_usage, other_lines) == (pytest.approx(other.get(key, (0, 0))[0]), other.get(key, (0, 0))[1])
+        assert difference == own_usage - other_usage
+
+
 def test_units_reconciliation_adds_up(spark, tables, records):
     late = brute.late_marks(records, 0)
     want = defaultdict(lambda: [0, 0, 0])
