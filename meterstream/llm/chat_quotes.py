@@ -1,8 +1,9 @@
 """Conversations from messages that quote each other, as in mail and forums.
 
 Quoted passages are recognised by their level of ``>`` marks. Each passage is
-hashed in a normal form and joined to the earlier message that wrote it, which
-gives every message its parent, and the parents give the conversations.
+hashed in a normal form, as a whole and by paragraph and line, and joined to
+the earlier message that wrote it, which gives every message its parent, and
+the parents give the conversations.
 """
 
 from __future__ import annotations
@@ -43,25 +44,44 @@ def split_quotes(text: str) -> list[tuple[int, str]]:
     return [(level, passage) for level, passage in joined if passage]
 
 
-def passage_hash(passage: str) -> int | None:
-    """A hash of the passage's words in lower case, whatever its white space; none without words."""
-    words = passage.lower().split()
-    return int.from_bytes(hashlib.blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True) if words else None
+def _hash(words: str) -> int:
+    return int.from_bytes(hashlib.blake2b(words.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-_PARSED = "message long, own string, own_hashes array<long>, quoted array<struct<level: int, hash: long>>"
+def passage_parts(passage: str) -> tuple[str, set[str]]:
+    """The passage's words in lower case, whatever its white space, and those of each of its paragraphs and lines."""
+    lines = [" ".join(line.lower().split()) for line in passage.split("\n")]
+    parts, paragraph = set(lines), []
+    for line in [*lines, ""]:
+        if line:
+            paragraph.append(line)
+        else:
+            parts.add(" ".join(paragraph))
+            paragraph = []
+    whole = " ".join(line for line in lines if line)
+    return whole, (parts | {whole}) - {""}
+
+
+_PARSED = "message long, own string, own_hashes array<long>, quoted array<struct<level: int, hash: long, part: boolean, size: int>>"
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64())]))
+    """Own and quoted passages as hashes; parts have the inverse hash, so that they only meet parts."""
+    kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("part", pa.bool_()), ("size", pa.int32())]))
     for batch in batches:
         own, hashes, quoted = [], [], []
         for text in batch.column("text").to_pylist():
-            passages = split_quotes(text)
-            written = [passage for level, passage in passages if not level]
-            own.append("\n".join(written))
-            hashes.append([h for h in {passage_hash(p) for p in [*written, "\n".join(written)]} if h is not None])
-            quoted.append([{"level": level, "hash": h} for level, passage in passages if level and (h := passage_hash(passage)) is not None])
+            passages = [(level, passage, *passage_parts(passage)) for level, passage in split_quotes(text)]
+            written = [(passage, whole, parts) for level, passage, whole, parts in passages if not level]
+            own.append("\n".join(passage for passage, _, _ in written))
+            wholes = {whole for _, whole, _ in written} | {" ".join(whole for _, whole, _ in written if whole)}
+            hashes.append([*(_hash(whole) for whole in wholes if whole), *(~_hash(part) for part in wholes.union(*(parts for _, _, parts in written)) if part)])
+            found = []
+            for level, _, whole, parts in passages:
+                if level and whole:
+                    found.append({"level": level, "hash": _hash(whole), "part": False, "size": len(whole)})
+                    found += [{"level": level, "hash": ~_hash(part), "part": True, "size": len(part)} for part in parts]
+            quoted.append(found)
         yield pa.RecordBatch.from_arrays([batch.column("message"), pa.array(own, pa.string()), pa.array(hashes, pa.list_(pa.int64())), pa.array(quoted, kind)], ["message", "own", "own_hashes", "quoted"])
 
 
@@ -86,7 +106,9 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
 
     Identifiers are whole numbers that rise with time. A message's parent is
     the author of the passage that it quotes at the lowest level; where
-    several earlier messages wrote that passage, the latest one. A
+    several earlier messages wrote that passage, the latest one. If none wrote
+    it as a whole, the longest paragraph or line of it that just one earlier
+    message wrote decides; a greeting that many wrote tells nothing. A
     conversation is named by its first message and ordered by identifier, so
     that every reply stands after what it answers. ``depth`` is the deepest
     quote level of the message.
@@ -99,18 +121,19 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     small_batches(messages.sparkSession)
     rows = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("message"), text_or_empty(text_col).alias("text"))
     parsed = stored(rows.groupBy("message").agg(F.min("text").alias("text")).mapInArrow(_parse, _PARSED))
-    wrote = parsed.select(F.explode("own_hashes").alias("hash"), F.col("message").alias("author"), F.lit(None).cast("long").alias("reader"), F.lit(0).alias("level"))
-    quotes = parsed.select(F.col("message").alias("reader"), F.explode("quoted").alias("q")).select("q.hash", F.lit(None).cast("long").alias("author"), "reader", "q.level")
+    wrote = parsed.select(F.explode("own_hashes").alias("hash"), F.col("message").alias("author"), F.lit(None).cast("long").alias("reader"), F.lit(0).alias("level"), F.lit(False).alias("part"), F.lit(0).alias("size"))
+    quotes = parsed.select(F.col("message").alias("reader"), F.explode("quoted").alias("q")).select("q.hash", F.lit(None).cast("long").alias("author"), "reader", "q.level", "q.part", "q.size")
     # The latest author before each reader is a running maximum over both; a slice of time keeps a common passage from one task.
     slices = F.expr(f"coalesce(author, reader) div {SLICE}").alias("slice")
     both = wrote.unionByName(quotes).select("*", slices)
-    ends = both.groupBy("hash", "slice").agg(F.max("author").alias("latest"))
+    ends = both.groupBy("hash", "slice").agg(F.max("author").alias("latest"), F.min("author").alias("earliest"))
     earlier = Window.partitionBy("hash").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.select("hash", "slice", F.max("latest").over(earlier).alias("before"))
+    ends = ends.select("hash", "slice", F.max("latest").over(earlier).alias("before"), F.min("earliest").over(Window.partitionBy("hash")).alias("earliest"))
     time = Window.partitionBy("hash", "slice").orderBy(F.coalesce("author", "reader"), F.col("reader").isNull()).rowsBetween(Window.unboundedPreceding, -1)
     near = both.withColumn("near", F.max("author").over(time)).where("reader is not null")
-    found = near.join(ends, ["hash", "slice"]).select("reader", "level", F.coalesce("near", "before").alias("author")).where("author is not null")
-    parents = stored(found.groupBy(F.col("reader").alias("message")).agg(F.min(F.struct("level", -F.col("author"))).alias("best")).select("message", (-F.col("best.col2")).alias("parent")))
+    found = near.join(ends, ["hash", "slice"]).select("reader", "level", "part", "size", "earliest", F.coalesce("near", "before").alias("author"))
+    found = found.where("author is not null and (not part or author = earliest)")
+    parents = stored(found.groupBy(F.col("reader").alias("message")).agg(F.min(F.struct("level", "part", -F.col("size"), (-F.col("author")).alias("last"))).alias("best")).select("message", (-F.col("best.last")).alias("parent")))
     told = parsed.join(parents, "message", "left").join(first_messages(parents), "message", "left")
     order = Window.partitionBy("conversation").orderBy("message")
     return told.select(
