@@ -19,16 +19,20 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 #: Elements that are never part of an article's text.
-ASIDE = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object"}
-#: Words in a class, id or role that mark navigation, notices, adverts and reader comments.
-ASIDE_WORDS = {
+ASIDE = RAW | {"head", "nav", "header", "footer", "aside", "button", "select", "dialog", "menu", "svg", "object"}
+#: Whole class names, ids and roles of navigation, notices, adverts and reader comments. As a part of a name (``with-sidebar``,
+#: ``elementor-widget``) these words also mark wrappers of an article and say nothing.
+ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "comment-list", "comment-respond", "comments-area", "related-posts",
 }
+#: Names of articles that are a reader's comment on another one.
+COMMENT_NAMES = {"comment", "comments", "comment-body"}
 #: Elements that begin a block of text of their own.
 BLOCKS = {
-    "address", "article", "blockquote", "body", "caption", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4",
+    "address", "article", "blockquote", "body", "caption", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure", "form", "h1", "h2", "h3", "h4",
     "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 } | ASIDE
 #: Open elements that the start of another one closes.
@@ -42,12 +46,14 @@ _SPACE = re.compile(r"\s+")
 class Element:
     """An element with its texts and elements in page order."""
 
-    __slots__ = ("aside", "content", "name")
+    __slots__ = ("aside", "content", "declared", "name", "wraps")
 
     def __init__(self, name: str, attributes: str = "") -> None:
         self.name, self.content = name, []
-        words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in attributes else set()
-        self.aside = name in ASIDE or (name not in ("html", "body", "article", "main") and bool(words & ASIDE_WORDS))
+        names = {name for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()} if "=" in attributes else set()
+        self.aside = name in ASIDE or (name not in ("html", "body", "article", "main") and bool(names & ASIDE_NAMES))
+        self.declared = name == "main" or name == "article" and not names & COMMENT_NAMES
+        self.wraps = False  # whether a declared article or main part is inside
 
 
 def parse(page: str) -> Element:
@@ -71,6 +77,9 @@ def parse(page: str) -> Element:
                 stack.pop()
             element = Element(name, found[3])
             stack[-1].content.append(element)
+            if element.declared:
+                for outer in stack:
+                    outer.wraps = True
             if name in RAW:
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
                 element.content.append(page[at : end.start() if end else len(page)])
@@ -104,8 +113,8 @@ def _digest(name: str, parts: list[int | str]) -> int:
 def blocks(root: Element, deleted: set[int], hashes: dict[int, int]) -> list[str]:
     """Texts of the blocks outside deleted subtrees and asides, with single blanks.
 
-    Only whole blocks are deleted, never a phrase inside a sentence. What a page declares as its article or main part is never taken for
-    template, even if other pages of the site repeat a passage of it.
+    Only whole blocks are deleted, never a phrase inside a sentence. What a page declares as its article is never taken for template, even
+    if other pages of the site repeat a passage of it, and no element around an article or main part is deleted as a whole.
     """
     out: list[list[str]] = [[]]
     todo: list[tuple[Element | str | None, bool]] = [(root, False)]
@@ -120,7 +129,7 @@ def blocks(root: Element, deleted: set[int], hashes: dict[int, int]) -> list[str
         else:
             declared = declared or part.name in ("article", "main")
             edge = [(None, declared)] if part.name in BLOCKS else []
-            kept = not part.aside and (declared or part.name not in BLOCKS or hashes.get(id(part)) not in deleted)
+            kept = part.wraps or not part.aside and (declared or part.name not in BLOCKS or hashes.get(id(part)) not in deleted)
             todo += [*edge, *((inner, declared) for inner in reversed(part.content) if kept), *edge]
     return [text for parts in out if (text := _SPACE.sub(" ", "".join(parts)).strip())]
 
@@ -171,7 +180,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     """All columns of the pages but the markup, with the main ``text``: one line for each block.
 
     Subtrees of the site's template outside its declared articles go, as do elements that HTML itself or
-    their class names mark as navigation, adverts, forms, notices or reader
+    their class names mark as navigation, adverts, notices or reader
     comments. At most ``1 / least_share`` times a page's subtrees can recur,
     which bounds a template. Null or empty markup gives an empty text, pages
     without an address share one nameless host, and repeated rows each return.
