@@ -127,7 +127,7 @@ def blocks(root: Element, deleted: set[int], hashes: dict[int, int]) -> list[str
         elif part.name == "br":
             out[-1].append(" ")
         else:
-            declared = declared or part.name in ("article", "main")
+            declared = declared or part.name == "article"
             edge = [(None, declared)] if part.name in BLOCKS else []
             kept = part.wraps or not part.aside and (declared or part.name not in BLOCKS or hashes.get(id(part)) not in deleted)
             todo += [*edge, *((inner, declared) for inner in reversed(part.content) if kept), *edge]
