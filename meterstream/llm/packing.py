@@ -1,14 +1,15 @@
 """Packing documents into token sequences that keep the mixture of their sources.
 
-Each source is a queue of tokens. Deficit round-robin serves the queues: with
-every token packed, a source earns credit by its target share, and it sends a
-fixed quantum once its credit allows. Credit left over carries into the next
-sequence, so each sequence, and any run of them, holds the target shares to
-within a quantum for each source.
-
-The order in which quanta are sent follows from the shares alone: quantum k of
-a source with share r is due at time (k + 1/2) / r. Any task can therefore
-work out where its tokens go, and the queues need not be read in order.
+Each source is a queue of tokens. With every token packed, a source earns
+credit by its target share, and it sends a token once its credit allows. Credit
+left over carries into the next sequence, so each sequence, and any run of
+them, holds the target shares to within a token or two for each source. What a
+source sends to one sequence stands together there, so that texts are cut no
+more often than the mixture demands.
+
+How many tokens each source has sent by any time follows from the shares
+alone. Any task can therefore work out where its tokens go, and the queues
+need not be read in order.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from meterstream.llm.tables import read_table, small_batches, stored, text_or_em
 QUEUES = 1 << 14
 #: Words whose ids a worker remembers.
 _KNOWN_WORDS = 800_000
+#: Numbers in one table of tokens sent, for some moments and all queues.
+_CELLS = 1 << 20
 
 
 @cache
@@ -72,40 +75,74 @@ def _tokenize(batches: Iterable[pa.RecordBatch], path: str, end_id: int) -> Iter
 class Schedule:
     """Where deficit round-robin puts each token of each queue."""
 
-    def __init__(self, tokens: np.ndarray, shares: np.ndarray, quantum: int) -> None:
-        """``tokens``: in each queue; ``shares``: its target share in whole parts."""
-        self.quantum, self.full = quantum, tokens // quantum
-        most = 2 * int(self.full.max(initial=1) + 1) * int(shares.max(initial=1))
-        self.shares = shares.astype(np.int64 if most < 1 << 62 else object)
-        rest = tokens % quantum
-        self.tail = self.full.sum() * quantum + np.cumsum(rest) - rest
-
-    def turns(self, queue: np.ndarray, k: np.ndarray) -> np.ndarray:
-        """How many quanta are sent before quantum ``k`` of ``queue``; at equal times the lower queue goes first."""
-        own = self.shares[queue]
-        before = np.zeros(len(k), np.int64)
-        for other, (share, full) in enumerate(zip(self.shares, self.full, strict=True)):
-            due = (2 * k + 1) * share - own
-            sent = np.where(other < queue, due // (2 * own) + 1, -(-due // (2 * own)))
-            before += np.clip(sent, 0, full).astype(np.int64)
-        return before
-
-    def segments(self, queue: np.ndarray, begin: np.ndarray, n: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    def __init__(self, tokens: np.ndarray, shares: np.ndarray, length: int) -> None:
+        """``tokens``: in each queue; ``shares``: its target share in parts; ``length``: of a sequence."""
+        self.tokens, self.length, self.rates = tokens, length, shares / max(1, shares.sum())
+        self.end = int(np.ceil((tokens + 1) / self.rates).max(initial=0))
+        self.step = max(1, _CELLS // max(1, len(tokens)))
+
+    def sent(self, time: np.ndarray) -> np.ndarray:
+        """Tokens that each queue has sent by each time; time passes by one for each token while no queue has ended."""
+        return np.minimum(self.tokens, np.floor(time[:, None] * self.rates + 0.5)).astype(np.int64)
+
+    def before(self, window: np.ndarray) -> np.ndarray:
+        """Tokens of each queue in all sequences before each of the given ones; those due at one time go by queue."""
+        room, slack = window * self.length, len(self.tokens)
+        low, high = np.clip(room - slack, 0, self.end), np.minimum(room + slack, self.end)
+        high = np.where(self.sent(high).sum(axis=1) > room, high, self.end)
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            fits = self.sent(middle).sum(axis=1) <= room
+            low, high = np.where(fits, middle, low), np.where(fits, high, middle - 1)
+        sent = self.sent(low)
+        due = self.sent(low + 1) - sent
+        return sent + np.clip((room - sent.sum(axis=1))[:, None] - (np.cumsum(due, axis=1) - due), 0, due)
+
+    def windows(self, queue: np.ndarray, k: np.ndarray) -> np.ndarray:
+        """The sequence that token ``k`` of each queue goes to."""
+        low, high = np.zeros(len(k), np.int64), np.full(len(k), self.end)
+        rates = self.rates[queue]
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            early = np.floor(middle * rates + 0.5) <= k
+            low, high = np.where(early, middle, low), np.where(early, high, middle - 1)
+        turns = np.zeros(len(k), np.int64)
+        for at in range(0, len(k), self.step):
+            part = slice(at, at + self.step)
+            sent = self.sent(low[part])
+            due = self.sent(low[part] + 1) - sent
+            own = np.arange(len(sent)), queue[part]
+            turns[part] = sent.sum(axis=1) + (np.cumsum(due, axis=1) - due)[own] + k[part] - sent[own]
+        return turns // self.length
+
+    def starts(self, queue: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the queue, and of all queues ahead of it, in the sequences before ``window``."""
+        some, place = np.unique(window, return_inverse=True)
+        own, ahead = np.zeros(len(queue), np.int64), np.zeros(len(queue), np.int64)
+        for at in range(0, len(some), self.step):
+            here = np.flatnonzero((place >= at) & (place < at + self.step))
+            before = self.before(some[at : at + self.step])
+            cell = place[here] - at, queue[here]
+            own[here], ahead[here] = before[cell], (np.cumsum(before, axis=1) - before)[cell]
+        return own, ahead
+
+    def segments(self, queue: np.ndarray, begin: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
         """Pieces of documents at ``begin`` in their queues: document, start in it, length, place in the packed stream."""
-        q = self.quantum
-        first, last = begin // q, (begin + n - 1) // q
-        many = last - first + 1
+        first, last = self.windows(queue, begin), self.windows(queue, begin + n - 1)
+        sparse = last - first >= n  # a small source skips sequences, so its tokens are fewer than the sequences they span
+        many = np.where(sparse, n, last - first + 1)
         doc = np.repeat(np.arange(len(n)), many)
-        k = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + first[doc]
-        low, high = np.maximum(k * q, begin[doc]), np.minimum((k + 1) * q, (begin + n)[doc])
-        at = np.where(k < self.full[queue[doc]], self.turns(queue[doc], k) * q, self.tail[queue[doc]]) + low - k * q
-        over = np.maximum(0, (at + high - low) - (at // length + 1) * length)  # only the last, partial quanta can cross sequences
-        doc, start, at, size = (np.concatenate([doc, doc[over > 0]]), np.concatenate([low, (high - over)[over > 0]]), np.concatenate([at, (at + high - low - over)[over > 0]]), np.concatenate([high - low - over, over[over > 0]]))
-        order = np.lexsort((start, doc))
-        doc, start, at, size = doc[order], start[order], at[order], size[order]
-        joined = (doc[1:] == doc[:-1]) & (at[1:] == at[:-1] + size[:-1]) & (at[1:] % length != 0)
-        head = np.flatnonzero(np.append(True, ~joined))
-        return doc[head], (start - begin[doc])[head], np.add.reduceat(size, head), at[head]
+        window = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        lone = sparse[doc]
+        window[lone] = self.windows(queue[doc[lone]], begin[doc[lone]] + window[lone])
+        window[~lone] += first[doc[~lone]]
+        new = np.append(True, (doc[1:] != doc[:-1]) | (window[1:] != window[:-1]))
+        doc, window = doc[new], window[new]
+        (own, ahead), (own_end, ahead_end) = self.starts(queue[doc], window), self.starts(queue[doc], window + 1)
+        low, high = np.maximum(own, begin[doc]), np.minimum(own_end, (begin + n)[doc])
+        at = window * self.length + ahead_end - ahead + low - own
+        full = high > low
+        return doc[full], (low - begin[doc])[full], (high - low)[full], at[full]
 
 
 def _cut(batches: Iterable[pa.RecordBatch], schedule: Schedule, queues: np.ndarray, length: int, kind: str) -> Iterator[pa.RecordBatch]:
@@ -114,7 +151,7 @@ def _cut(batches: Iterable[pa.RecordBatch], schedule: Schedule, queues: np.ndarr
             continue
         queue = np.searchsorted(queues, batch.column("queue").to_numpy())
         n, ids = batch.column("n").to_numpy(), batch.column("ids").to_pylist()
-        doc, start, size, at = schedule.segments(queue, batch.column("begin").to_numpy(), n, length)
+        doc, start, size, at = schedule.segments(queue, batch.column("begin").to_numpy(), n)
         wide = [np.frombuffer(own, kind).astype("<u4") for own in ids]
         pieces = [wide[d][s : s + m].tobytes() for d, s, m in zip(doc.tolist(), start.tolist(), size.tolist(), strict=True)]
         yield pa.RecordBatch.from_arrays(
@@ -135,7 +172,6 @@ def pack(
     source_col: str = "source",
     end_id: int = 2,
     length: int = 4096,
-    quantum: int = 512,
     shares: dict[str, int] | None = None,
 ) -> DataFrame:
     """Cut all documents into pieces and place them in sequences of ``length`` tokens.
@@ -153,8 +189,6 @@ def pack(
     their own, and repeated rows are each packed. An empty table gives no
     rows, and other columns are not read.
     """
-    if length % quantum:
-        raise ValueError("the quantum must divide the sequence length")
     spark = docs.sparkSession
     small_batches(spark)
     rows = docs.select(F.col(id_col).alias("id"), _queue(F.col(source_col)).alias("queue"), text_or_empty(text_col).alias("text"))
@@ -165,12 +199,12 @@ def pack(
     parts = stored(parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
     totals = parts.groupBy("queue").agg(F.sum("n").alias("n")).orderBy("queue").toPandas()  # QUEUES rows at most
     queues, n = totals["queue"].to_numpy(np.int64), totals["n"].to_numpy(np.int64)
-    weights = np.maximum(1, n // quantum)
+    weights = n
     if shares:
         wanted = spark.createDataFrame(list(shares.items()), "source string, parts long").groupBy(_queue(F.col("source")).alias("queue")).agg(F.sum("parts")).collect()
         wanted = {row[0]: row[1] for row in wanted}
         weights = np.array([wanted.get(queue, 1) for queue in queues.tolist()], np.int64)
-    cut = partial(_cut, schedule=Schedule(n, weights, quantum), queues=queues, length=length, kind=_tokenizer(tokenizer_file)[2])
+    cut = partial(_cut, schedule=Schedule(n, weights, length), queues=queues, length=length, kind=_tokenizer(tokenizer_file)[2])
     placed = tokens.join(parts.select("queue", "chunk", "before"), ["queue", "chunk"]).withColumn("begin", F.col("before") + F.col("place"))
     pieces = placed.select("id", "queue", "begin", "n", "ids").mapInArrow(cut, f"id {id_kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
     return pieces.withColumnRenamed("id", id_col)

@@ -109,7 +109,7 @@ def test_masking_keeps_rows_and_columns(spark):
 @pytest.mark.parametrize("shares", [None, {"a": 3, "b": 1}])
 def test_packing_places_every_token_once(docs, rows, shares):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
-    pieces = packing.pack(docs, path, length=256, quantum=32, shares=shares).collect()
+    pieces = packing.pack(docs, path, length=256, shares=shares).collect()
     tokenizer = packing.Tokenizer.from_file(path)
     want = {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for k, t, *_ in rows}
     got, filled = defaultdict(dict), defaultdict(list)
@@ -126,11 +126,24 @@ def test_packing_places_every_token_once(docs, rows, shares):
 
 def test_packing_holds_the_mixture():
     schedule = packing.Schedule(np.array([64000, 32000, 6400]), np.array([10, 5, 1]), 64)
-    queue = np.repeat([0, 1, 2], schedule.full)
-    order = np.argsort(schedule.turns(queue, np.concatenate([np.arange(n) for n in schedule.full])))
-    sent = np.cumsum(np.eye(3)[queue[order]], axis=0)[:1500]
-    due = np.arange(1, 1501)[:, None] * np.array([10, 5, 1]) / 16
-    assert np.abs(sent - due).max() <= 2
+    windows = np.arange(1600)
+    due = windows[:, None] * 64 * np.array([10, 5, 1]) / 16
+    assert np.abs(schedule.before(windows) - due).max() <= 2
+
+
+@pytest.mark.parametrize("shares", [None, np.array([1, 1, 7, 2] * 4 + [1, 1, 7, 1])])
+def test_every_sequence_has_every_source(shares):
+    """Twenty sources, one of them with fewer tokens than there are sequences."""
+    tokens = np.array([*range(30_000, 30_019), 90])
+    schedule = packing.Schedule(tokens, tokens if shares is None else shares, 4096)
+    queue = np.arange(20)
+    doc, start, size, at = schedule.segments(queue, 0 * queue, tokens)
+    places = np.sort(np.concatenate([np.arange(a, a + m) for a, m in zip(at, size, strict=True)]))
+    assert (places == np.arange(tokens.sum())).all() and (at // 4096 == (at + size - 1) // 4096).all()
+    for window in range(20 if shares is None else 1):  # then the small source runs out and leaves its room
+        held = np.bincount(doc[at // 4096 == window], size[at // 4096 == window], 20)
+        target = schedule.rates * 4096
+        assert np.abs(held - target)[:19].max() <= 2
 
 
 def test_subwords_match_the_library():
