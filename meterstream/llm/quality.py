@@ -99,17 +99,18 @@ def margin(row: np.ndarray, model: Model) -> float:
     return float(model.weights[row].sum() / np.sqrt((model.ratios[row] ** 2).sum() + 1e-12) + model.bias)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", training_rows_at_most: int = TRAINING_ROWS) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", training_rows_at_most: int = TRAINING_ROWS, row_col: str | None = None) -> DataFrame:
     """Each document's identifier and ``score``, the chance (0 to 1) that its quality label is 1.
 
     Only the whole text is looked at. Null texts count as empty and are
     scored as well, repeated rows get equal scores, and without labelled rows
-    every score is one half. An empty table gives no rows.
+    every score is one half. An empty table gives no rows. Labels are found by
+    ``id_col``; scores carry ``row_col`` in its place if that is given.
     """
     small_batches(docs.sparkSession)
     texts = training_texts(docs, labels, label_col, training_rows_at_most, id_col, text_col)
     model = fit(*training_rows(texts, quality_features, np.int32))
-    return scored(docs, quality_features, partial(margin, model=model), model.curve, id_col, text_col)
+    return scored(docs, quality_features, partial(margin, model=model), model.curve, row_col or id_col, text_col)
 
 
 def document_quality(spark: SparkSession, tables_dir: str, folds: int = 4, held_out: int = 2, threshold: float = 0.7) -> DataFrame:
