@@ -15,14 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterstream.llm.labelled import training_texts
 from meterstream.llm.tables import flat_text, read_table, row_slices, small_batches, text_or_empty
 from meterstream.llm.words import Words, mix, split_words, word_shapes
 
 #: N-grams are hashed into 2 to this power of slots.
 BITS = 16
-#: Trusted documents that the target multinomial is counted on, at most.
-TRUSTED_ROWS = 20_000
 #: The least log-likelihood ratio for each n-gram at which a text is kept.
 THRESHOLD = -0.5
 
@@ -119,7 +116,7 @@ def rate_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     alike, an empty table gives no rows, and other columns are not read.
     """
     small_batches(docs.sparkSession)
-    ratios = np.log(ngram_shares(trusted.select("text"))) - np.log(ngram_shares(docs.select(text_or_empty(text_col).alias("text"))))
+    ratios = np.log(ngram_shares(trusted.select(text_or_empty().alias("text")))) - np.log(ngram_shares(docs.select(text_or_empty(text_col).alias("text"))))
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     rated = texts.mapInArrow(partial(_rate, ratios=ratios), f"id {kind}, {', '.join(f'{k} long' for k in _STATISTICS)}, likeness double")
@@ -128,7 +125,6 @@ def rate_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
 
 
 def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rate every document against those labelled as good."""
+    """Rate every document against all those labelled as good."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    trusted = training_texts(docs, labels.where("quality = 1"), "quality", TRUSTED_ROWS, "doc_id", "text")
-    return rate_texts(docs, trusted)
+    return rate_texts(docs, docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
