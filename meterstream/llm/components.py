@@ -38,3 +38,19 @@ def connected(links: DataFrame) -> DataFrame:
             break
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
+
+
+def chain_ends(links: DataFrame) -> DataFrame:
+    """``node`` and the ``end`` of its chain, for every node with a link to one ``next`` node; chains must not form a ring.
+
+    Each pass doubles how many links a node looks ahead, so a chain of a
+    million links takes 20 passes. Nodes that reached their end are not
+    joined again.
+    """
+    ahead = stored(links.select("node", F.col("next").alias("end"), F.lit(True).alias("open")))
+    while not ahead.where("open").isEmpty():
+        further = ahead.select(F.col("node").alias("end"), F.col("end").alias("next"), F.col("open").alias("next_open"))
+        moved = ahead.where("open").join(further, "end", "left")
+        moved = moved.select("node", F.coalesce("next", "end").alias("end"), F.coalesce("next_open", F.lit(False)).alias("open"))
+        ahead = stored(ahead.where("not open").unionByName(moved))
+    return ahead.select("node", "end")
