@@ -8,14 +8,10 @@ same checkpoint to pick up new input. With ``every`` (an interval such as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterstream.schemas import FRAME_SCHEMA
 
-# The columns that name a frame in the folders of write_new_frames.
-WRITTEN_FRAME = "topic string, partition int, offset bigint"
-
 
 def read_frames_stream(
     spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
@@ -39,6 +35,13 @@ def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def finish(query: StreamingQuery, every: str | None) -> StreamingQuery:
+    """The query, ended unless it keeps running every so often."""
+    if not every:
+        query.awaitTermination()
+    return query
+
+
 def run_to_end(
     df: DataFrame, output_dir: str, checkpoint_dir: str, mode: str = "append", every: str | None = None
 ) -> StreamingQuery:
@@ -49,10 +52,7 @@ def run_to_end(
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    query = start(writer, every)
-    if not every:
-        query.awaitTermination()
-    return query
+    return finish(start(writer, every), every)
 
 
 def write_batch_once(batch: DataFrame, batch_id: int, output_dir: str) -> None:
@@ -60,39 +60,29 @@ def write_batch_once(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
 
-def write_new_frames(batch: DataFrame, batch_id: int, output_dir: str) -> None:
-    """Write a micro-batch's frames to its own folder, each frame once over all batches.
+def each_frame_once(frames: DataFrame) -> DataFrame:
+    """The first row of each frame, whatever batch or run reads its copies.
 
-    Frames that an earlier batch wrote are left out; only rows in the batch's
-    range of offsets are compared. The folder of a replayed batch stays as it
-    is if it is complete.
+    The places of frames already seen are kept in the query's state store, so
+    no earlier output is read again. That state grows with the frames of the
+    topic; reading straight from a broker, which gives each frame once, needs
+    no such step.
     """
-    spark = batch.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(output_dir)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/batch={batch_id}/_SUCCESS")):
-        return
-    frames = batch.dropDuplicates(["topic", "partition", "offset"])
-    if files.exists(folder):
-        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-        written = spark.read.schema(f"{WRITTEN_FRAME}, batch bigint").parquet(output_dir)
-        written = written.where((F.col("batch") != batch_id) & F.col("offset").between(low, high))
-        frames = frames.join(written, ["topic", "partition", "offset"], "left_anti")
-    frames.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
-
-
-def run_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str) -> None:
-    """Run a stream of (key, value) records into a Kafka topic until the available input is done.
+    return frames.dropDuplicates(["topic", "partition", "offset"])
+
+
+def run_to_kafka(
+    records: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Run a stream of (key, value) records into a Kafka topic; waits for its end unless ``every`` is given.
 
     Needs Spark's Kafka connector; the Kafka sink delivers at least once.
     """
-    query = (
+    writer = (
         records.select("key", "value")
         .writeStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    return finish(start(writer, every), every)

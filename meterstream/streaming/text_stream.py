@@ -6,6 +6,10 @@ in the aggregation state of the checkpoint and publish, per micro-batch, the
 words whose total changed (``update`` output mode) through ``foreachBatch``;
 each batch's changelog goes to its own folder and is overwritten if the batch
 is replayed after a failure, so a restart neither loses nor repeats counts.
+
+Every runner waits for the end of the available input. With ``every`` (an
+interval) it keeps running instead, takes in new lines until it is stopped,
+and its query is returned at once.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from meterstream.operators import text as T
 from meterstream.session import new_run_dir
 from meterstream.sources import sinks
 from meterstream.sources.frames import text_records
-from meterstream.streaming.runs import read_frames_stream, run_to_end, start, write_batch_once, write_new_frames
+from meterstream.streaming.runs import each_frame_once, finish, read_frames_stream, run_to_end, start, write_batch_once
 
 
 def pipe_records(frames: DataFrame) -> DataFrame:
@@ -27,9 +31,9 @@ def pipe_records(frames: DataFrame) -> DataFrame:
     return frames.select("key", "value")
 
 
-def run_pipe(frames: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+def run_pipe(frames: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Copy every record of a frame stream unchanged into a folder (exactly-once file sink)."""
-    run_to_end(pipe_records(frames), output_dir, checkpoint_dir)
+    return run_to_end(pipe_records(frames), output_dir, checkpoint_dir, every=every)
 
 
 def pipe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,14 +52,8 @@ def mirror_topic(
     even if they are read in different batches or runs. With ``every`` the
     query keeps running and is returned at once.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_new_frames(batch.select("topic", "partition", "offset", "key", "value"), batch_id, output_dir)
-
-    query = start(frames.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir), every)
-    if not every:
-        query.awaitTermination()
-    return query
+    copied = each_frame_once(frames).select("topic", "partition", "offset", "key", "value")
+    return run_to_end(copied, output_dir, checkpoint_dir, every=every)
 
 
 def pipe_usage_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +68,9 @@ def split_lines(frames: DataFrame) -> DataFrame:
     return T.tokens(text_records(frames), lower=False).select("partition", "offset", "pos", "key", "word")
 
 
-def run_line_split(frames: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+def run_line_split(frames: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Write one record per word of each line into a folder (exactly-once file sink)."""
-    run_to_end(split_lines(frames), output_dir, checkpoint_dir)
+    return run_to_end(split_lines(frames), output_dir, checkpoint_dir, every=every)
 
 
 def line_split_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +86,9 @@ def running_counts(frames: DataFrame) -> DataFrame:
 
 
 def run_word_count(
-    frames: DataFrame, changelog_dir: str, checkpoint_dir: str, label: str | None = None
-) -> None:
-    """Process all available lines and publish each changed word total.
+    frames: DataFrame, changelog_dir: str, checkpoint_dir: str, label: str | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Process all available lines, or new ones every so often, and publish each changed word total.
 
     The changelog rows are (label, batch, word, key, value, count): the word
     as UTF-8 key bytes and the count as an 8-byte big-endian value, plus the
@@ -109,15 +107,8 @@ def run_word_count(
         )
         write_batch_once(changed, batch_id, changelog_dir)
 
-    (
-        running_counts(frames)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = running_counts(frames).writeStream.outputMode("update").foreachBatch(write)
+    return finish(start(writer.option("checkpointLocation", checkpoint_dir), every), every)
 
 
 def read_changelog(spark: SparkSession, changelog_dir: str) -> DataFrame:

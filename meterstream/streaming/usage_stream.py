@@ -34,7 +34,7 @@ from meterstream.operators.usage import arrival_order, merge_lines, sorted_lines
 from meterstream.session import new_run_dir
 from meterstream.sources import sinks
 from meterstream.sources.frames import broker_ms
-from meterstream.streaming.runs import read_frames_stream, run_to_end, start, write_batch_once, write_new_frames
+from meterstream.streaming.runs import each_frame_once, finish, read_frames_stream, run_to_end, start, write_batch_once
 
 BROKER_TIME = "broker"
 PROCESSING_TIME = "processing"
@@ -98,9 +98,10 @@ def accepted_stream(
 
 
 def rejected_stream(frames: DataFrame) -> DataFrame:
-    """Rejected usage frames with their reason, bytes as received (null keys and values are skipped)."""
+    """Rejected usage frames, each once, with their reason, bytes as received (null keys and values are skipped)."""
     parsed = messages.parsed_frames(frames, TAG_REPORT)
-    return parsed.where(~F.col("reason").isin(tj.OK, tj.NULL_VALUE) & F.col("key").isNotNull()).select(
+    rejected = parsed.where(~F.col("reason").isin(tj.OK, tj.NULL_VALUE) & F.col("key").isNotNull())
+    return each_frame_once(rejected).select(
         "topic",
         "partition",
         "offset",
@@ -161,7 +162,11 @@ def report_stream(
 
 def closed_lines(frames: DataFrame, period_ms: int, grace_ms: int, time_source: str) -> DataFrame:
     """Stage 1 as a stream of closed usage lines: period_end and the five line fields."""
-    totals = first_stage(accepted_stream(frames, grace_ms, time_source, period_ms))
+    return lines_of(first_stage(accepted_stream(frames, grace_ms, time_source, period_ms)))
+
+
+def lines_of(totals: DataFrame) -> DataFrame:
+    """Closed stage 1 totals as usage lines: period_end and the five line fields."""
     return totals.select(
         F.unix_millis(F.col("window.end")).alias("period_end"),
         F.col("last.orgId").alias("ouId"),
@@ -201,10 +206,28 @@ def run_usage_report_stream(
     second call on the same ``run_dir`` resumes from the checkpoints and
     processes only new frames.
     """
+    lines = closed_lines(frames, period_ms, grace_ms, time_source)
+    queries = start_usage_job(lines, frames, run_dir, product_id, bootstrap_servers, report_topic, every)
+    return [finish(query, every) for query in queries]
+
+
+def start_usage_job(
+    lines: DataFrame,
+    frames: DataFrame,
+    run_dir: str,
+    product_id: int = PRODUCT_ID,
+    bootstrap_servers: str | None = None,
+    report_topic: str = REPORT_OUTPUT_TOPIC,
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Start the two queries of a usage job: reports from closed usage lines, and the quarantine of rejected frames.
+
+    They read the same source but keep their own checkpoints, and run side by side.
+    """
     reports_dir = f"{run_dir}/reports"
 
-    def write_reports(lines: DataFrame, batch_id: int) -> None:
-        merged = merge_lines(lines)
+    def write_reports(batch: DataFrame, batch_id: int) -> None:
+        merged = merge_lines(batch)
         reports = merged.select(
             F.col("period_end").alias("statistic_time"),
             tj.render_report(F.lit(product_id), F.lit(None), F.col("period_end"), F.col("lines")).alias("report"),
@@ -214,25 +237,14 @@ def run_usage_report_stream(
         if bootstrap_servers:
             sinks.write_kafka(written_batch(records, batch_id, reports_dir), bootstrap_servers, report_topic)
 
-    quarantine_dir = f"{run_dir}/quarantine"
-
     def write_rejected(batch: DataFrame, batch_id: int) -> None:
-        write_new_frames(batch, batch_id, quarantine_dir)
+        write_batch_once(batch, batch_id, f"{run_dir}/quarantine")
 
-    # The two queries share the source but keep their own checkpoints; they
-    # run side by side.
     outputs = {
-        "reports": closed_lines(frames, period_ms, grace_ms, time_source).writeStream.foreachBatch(write_reports),
+        "reports": lines.writeStream.foreachBatch(write_reports),
         "quarantine": rejected_stream(frames).writeStream.foreachBatch(write_rejected),
     }
-    queries = [
-        start(writer.option("checkpointLocation", f"{run_dir}/checkpoints/{name}"), every)
-        for name, writer in outputs.items()
-    ]
-    if not every:
-        for query in queries:
-            query.awaitTermination()
-    return queries
+    return [start(writer.option("checkpointLocation", f"{run_dir}/checkpoints/{name}"), every) for name, writer in outputs.items()]
 
 
 def written_batch(records: DataFrame, batch_id: int, reports_dir: str) -> DataFrame:
@@ -294,10 +306,11 @@ def run_final_results(
     period_ms: int = PERIOD_MS,
     grace_ms: int = 0,
     time_source: str = BROKER_TIME,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Stage 1 alone, emitting each (key, period) total once after its period closes."""
     totals = first_stage_results(accepted_stream(frames, grace_ms, time_source, period_ms))
-    run_to_end(totals, f"{run_dir}/out", f"{run_dir}/checkpoint")
+    return run_to_end(totals, f"{run_dir}/out", f"{run_dir}/checkpoint", every=every)
 
 
 def final_results_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,15 +359,12 @@ def processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stamp each streamed usage record, once, with the wall-clock time of the micro-batch reading it."""
     run_dir = new_run_dir(spark, "processing_time")
     frames = read_frames_stream(spark, tables_dir, USAGE_FRAMES)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = messages.parsed_frames(batch, TAG_REPORT, ("processing_ms",))
-        accepted = accepted.where((F.col("reason") == tj.OK) & F.col("key").isNotNull())
-        write_new_frames(accepted.drop("_v", "value"), batch_id, f"{run_dir}/out")
-
     stamped = frames.withColumn("processing_ms", F.unix_millis(F.current_timestamp()))
-    start(stamped.writeStream.foreachBatch(write).option("checkpointLocation", f"{run_dir}/checkpoint")).awaitTermination()
-    return spark.read.parquet(f"{run_dir}/out").select("partition", "offset", "key", "broker_ms", "processing_ms")
+    parsed = messages.parsed_frames(stamped, TAG_REPORT, ("processing_ms",))
+    accepted = each_frame_once(parsed.where((F.col("reason") == tj.OK) & F.col("key").isNotNull()))
+    columns = ["partition", "offset", "key", "broker_ms", "processing_ms"]
+    run_to_end(accepted.select(columns), f"{run_dir}/out", f"{run_dir}/checkpoint")
+    return spark.read.parquet(f"{run_dir}/out")
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
