@@ -10,7 +10,7 @@ folders with the same rows.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +19,12 @@ from meterstream.config import HOUR_MS, USAGE_FRAMES
 from meterstream.functions.units import utc_day
 from meterstream.operators import messages, usage
 from meterstream.session import new_run_dir
-from meterstream.sources.frames import broker_ms, read_frames, table_path
+from meterstream.sources.frames import broker_days, frames_of_day, read_frames, table_path
 
 ADDED = "key string, period_end bigint, added_units bigint, ouId string, propertyName string, run_day string, usage_day string"
 REVISIONS = "key string, period_end bigint, revision int, added_units bigint, ouId string, propertyName string, usage double, run_day string, usage_day string"
 
 
-def frames_of_day(frames: DataFrame, day: date) -> DataFrame:
-    """The frames that reached the broker on a UTC day; the bounds are pushed into the scan."""
-    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-    return frames.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + timedelta(days=1))))
-
-
 def bill_day(frames: DataFrame, billing_dir: str, day: date, period_ms: int = HOUR_MS) -> None:
     """Add one day of broker time to the tables in ``billing_dir``; days must be billed in order.
 
@@ -80,9 +74,8 @@ def nightly_usage_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bill the usage export day by day of broker time; returns the published revisions."""
     billing_dir = new_run_dir(spark, "nightly_usage_revisions")
     frames = read_frames(spark, table_path(tables_dir, USAGE_FRAMES))
-    days = frames.select(utc_day(broker_ms()).alias("day")).distinct().orderBy("day").collect()
-    for row in days:
-        bill_day(frames, billing_dir, date.fromisoformat(row.day))
+    for day in broker_days(frames):
+        bill_day(frames, billing_dir, day)
     return read_revisions(spark, billing_dir).select(
         "run_day", "key", "period_end", "revision", "added_units", "ouId", "propertyName", "usage"
     )

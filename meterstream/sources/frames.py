@@ -8,9 +8,12 @@ shuffle that removes copies carries only those columns.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterstream.functions.units import utc_day
 from meterstream.schemas import FRAME_SCHEMA
 
 
@@ -40,6 +43,18 @@ def as_text(col: Column | str) -> Column:
     return c.cast("string")
 
 
+def frames_of_day(frames: DataFrame, day: date) -> DataFrame:
+    """The frames that reached the broker on a UTC day; the bounds are pushed into the scan."""
+    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    return frames.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + timedelta(days=1))))
+
+
+def broker_days(frames: DataFrame) -> list[date]:
+    """The UTC days on which frames reached the broker, in order."""
+    days = frames.select(utc_day(broker_ms()).alias("day")).distinct().orderBy("day").collect()
+    return [date.fromisoformat(row.day) for row in days]
+
+
 def once_per_frame(df: DataFrame) -> DataFrame:
     """Keep one row per frame.
 

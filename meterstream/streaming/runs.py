@@ -7,10 +7,13 @@ same checkpoint to pick up new input. With ``every`` (an interval such as
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterstream.schemas import FRAME_SCHEMA
+from meterstream.sources.frames import broker_days, frames_of_day, read_frames
 
 
 def read_frames_stream(
@@ -30,6 +33,19 @@ def read_frames_stream(
     return reader.parquet(folder)
 
 
+def replay_by_day(spark: SparkSession, frames_path: str, run_dir: str, run: Callable[[DataFrame], object]) -> None:
+    """Replay a topic export as it arrived: each UTC day of broker time becomes new files, and ``run`` takes them in.
+
+    ``run`` gets the frame stream, waits for the end of the available input,
+    and resumes from its own checkpoint, so the periods of one day leave its
+    state before the next day is read.
+    """
+    frames = read_frames(spark, frames_path)
+    for day in broker_days(frames):
+        frames_of_day(frames, day).write.mode("overwrite").parquet(f"{run_dir}/source/day={day}")
+        run(read_frames_stream(spark, f"{run_dir}/source"))
+
+
 def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start a stream: up to the end of the available input, or every so often until it is stopped."""
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -33,8 +33,8 @@ from meterstream.operators import messages
 from meterstream.operators.usage import arrival_order, merge_lines, sorted_lines
 from meterstream.session import new_run_dir
 from meterstream.sources import sinks
-from meterstream.sources.frames import broker_ms
-from meterstream.streaming.runs import each_frame_once, finish, read_frames_stream, run_to_end, start, write_batch_once
+from meterstream.sources.frames import broker_ms, table_path
+from meterstream.streaming.runs import each_frame_once, finish, read_frames_stream, replay_by_day, run_to_end, start, write_batch_once
 
 BROKER_TIME = "broker"
 PROCESSING_TIME = "processing"
@@ -267,23 +267,26 @@ def read_reports(spark: SparkSession, run_dir: str) -> DataFrame:
 def usage_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the usage topic export through the streaming usage job; returns the reports."""
     run_dir = new_run_dir(spark, "usage_reports_stream")
-    run_usage_report_stream(read_frames_stream(spark, tables_dir, USAGE_FRAMES), run_dir)
+    replay_by_day(spark, table_path(tables_dir, USAGE_FRAMES), run_dir, lambda frames: run_usage_report_stream(frames, run_dir))
     return read_reports(spark, run_dir)
 
 
 def chained_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 1 totals fed into the stage 2 merge within one stream: one row per closed period."""
     run_dir = new_run_dir(spark, "chained_windows")
-    frames = read_frames_stream(spark, tables_dir, USAGE_FRAMES)
-    merged = second_stage(first_stage(accepted_stream(frames, MERGE_GRACE_MS)))
-    out = merged.select(
-        "period_end",
-        F.lit(PRODUCT_ID).alias("product_id"),
-        "line_count",
-        F.aggregate("lines", F.lit(0.0), lambda acc, x: acc + x["usage"]).alias("usage"),
-        F.to_json("lines").alias("lines"),
-    )
-    run_to_end(out, f"{run_dir}/out", f"{run_dir}/checkpoint")
+
+    def run(frames: DataFrame) -> None:
+        merged = second_stage(first_stage(accepted_stream(frames, MERGE_GRACE_MS)))
+        out = merged.select(
+            "period_end",
+            F.lit(PRODUCT_ID).alias("product_id"),
+            "line_count",
+            F.aggregate("lines", F.lit(0.0), lambda acc, x: acc + x["usage"]).alias("usage"),
+            F.to_json("lines").alias("lines"),
+        )
+        run_to_end(out, f"{run_dir}/out", f"{run_dir}/checkpoint")
+
+    replay_by_day(spark, table_path(tables_dir, USAGE_FRAMES), run_dir, run)
     return spark.read.parquet(f"{run_dir}/out")
 
 
@@ -316,7 +319,7 @@ def run_final_results(
 def final_results_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the usage export through stage 1 with no grace; returns the emitted totals."""
     run_dir = new_run_dir(spark, "final_results_only")
-    run_final_results(read_frames_stream(spark, tables_dir, USAGE_FRAMES), run_dir)
+    replay_by_day(spark, table_path(tables_dir, USAGE_FRAMES), run_dir, lambda frames: run_final_results(frames, run_dir))
     return spark.read.parquet(f"{run_dir}/out")
 
 
@@ -351,7 +354,7 @@ def held_window_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
 def scan_window_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run stage 1 over the usage export, then list the totals it still holds in state."""
     run_dir = new_run_dir(spark, "scan_window_state")
-    run_final_results(read_frames_stream(spark, tables_dir, USAGE_FRAMES), run_dir)
+    replay_by_day(spark, table_path(tables_dir, USAGE_FRAMES), run_dir, lambda frames: run_final_results(frames, run_dir))
     return held_window_state(spark, f"{run_dir}/checkpoint")
 
 

@@ -164,3 +164,26 @@ def test_timed_trigger_keeps_running(spark, tables):
     query.processAllAvailable()
     assert query.isActive and spark.read.parquet(f"{run_dir}/mirror").count() > first > 0
     query.stop()
+
+
+def test_running_word_count_takes_in_new_lines(spark, tables):
+    run_dir = new_run_dir(spark, "timed_words")
+    frames = spark.read.parquet(f"{tables}/text_frames.parquet")
+    frames.where("partition < 4").write.parquet(f"{run_dir}/source/a")
+    query = TS.run_word_count(R.read_frames_stream(spark, f"{run_dir}/source"), f"{run_dir}/log", f"{run_dir}/cp", every="1 second")
+    query.processAllAvailable()
+    frames.where("partition >= 4").write.parquet(f"{run_dir}/source/b")
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    latest = {r.word: r["count"] for r in TS.latest_counts(TS.read_changelog(spark, f"{run_dir}/log")).collect()}
+    assert latest == {r.word: r["count"] for r in T.word_count(spark, tables).collect()}
+
+
+def test_replayed_days_leave_state(spark, tables, broker_records):
+    """Day by day, no record is late, and only the periods at the end of the last day stay in state."""
+    emitted = {(r.key, r.period_end): (r.units, r.bytes) for r in S.final_results_only(spark, tables).collect()}
+    held = {(r.key, r.period_end): (r.units, r.bytes) for r in S.scan_window_state(spark, tables).collect()}
+    batch = {g: (t["units"], t["bytes"]) for g, t in brute.window_totals(broker_records).items()}
+    assert {**emitted, **held} == batch
+    assert len({period for _, period in held}) <= 1
