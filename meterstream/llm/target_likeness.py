@@ -2,11 +2,14 @@
 
 Resemblance is the log-likelihood ratio of a text's hashed n-grams between
 two multinomials, one counted on trusted documents and one on the whole
-corpus, for each n-gram of the text.
+corpus, for each n-gram of the text. Both have more slots the larger the corpus
+is, so that its rarer n-grams can be told apart.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -18,8 +21,11 @@ from pyspark.sql import functions as F
 from meterstream.llm.tables import flat_text, read_table, row_slices, small_batches, text_or_empty
 from meterstream.llm.words import Words, mix, split_words, word_shapes
 
-#: N-grams are hashed into 2 to this power of slots.
-BITS = 16
+#: Slots of n-grams for each square root of the corpus's number of characters. Slots then fill up as the corpus
+#: grows, so their shares settle, and a table for a thousand times the text takes 32 times the memory.
+SLOTS = 45
+#: Slots that travel together, as one compressed block.
+_BLOCK = 1 << 12
 #: The least log-likelihood ratio for each n-gram at which a text is kept.
 THRESHOLD = -0.5
 
@@ -30,13 +36,18 @@ _LINE_END[10] = True
 _STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _slots(words: Words, shapes: np.ndarray, row: int) -> np.ndarray:
+def slot_bits(characters: int) -> int:
+    """The number of slots for a corpus, as a power of two."""
+    return max(16, math.ceil(math.log2(SLOTS * math.sqrt(characters + 1))))
+
+
+def _slots(words: Words, shapes: np.ndarray, row: int, bits: int) -> np.ndarray:
     """The slot of every n-gram of a text: words, pairs of words, and runs of three word shapes."""
     low, high = words.first[row], words.first[row + 1]
     own, shape = words.hash[low:high], shapes[low:high]
     runs = shape[:-2] * np.uint64(1024) + shape[1:-1] * np.uint64(32) + shape[2:]
     grams = [mix(own), mix(own[:-1] * np.uint64(3) + own[1:]), mix(runs + np.uint64(1 << 40))]
-    return (np.concatenate(grams) >> np.uint64(64 - BITS)).astype(np.int64)
+    return (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _parts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -45,28 +56,47 @@ def _parts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each slot occurs in a task's texts."""
-    total = np.zeros(1 << BITS, np.int64)
+def _count(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """How often each slot occurs in a task's texts, in blocks."""
+    total = np.zeros(1 << bits, np.uint32)
     for batch in batches:
         for data, offsets in _parts(batch.column(0)):
             words = split_words(data, offsets)
             shapes = word_shapes(data, words)
-            slots = [_slots(words, shapes, row) for row in range(len(offsets) - 1)]
-            total += np.bincount(np.concatenate(slots), minlength=1 << BITS)
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["slot", "n"])
+            slots, times = np.unique(np.concatenate([_slots(words, shapes, row, bits) for row in range(len(offsets) - 1)]), return_counts=True)
+            total[slots] += times.astype(np.uint32)
+    blocks = total.reshape(-1, _BLOCK)
+    filled = np.flatnonzero(blocks.any(axis=1))
+    for block in filled.tolist():
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([zlib.compress(blocks[block].tobytes(), 1)], pa.binary())], ["block", "counts"])
 
 
-def ngram_shares(texts: DataFrame, even: float = 0.05) -> np.ndarray:
-    """The share of each slot among all n-grams of the texts, mixed with a small ``even`` share for every slot.
+def _add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each block over all tasks; blocks come sorted, and one is held at a time."""
+    last, total = None, np.zeros(_BLOCK)
 
-    Slots are few, whatever the size of the corpus.
-    """
-    sums = texts.mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << BITS)
-    counts[sums["slot"].to_numpy(np.int64)] = sums["n"].to_numpy(np.float64)
-    return (1 - even) * counts / max(1.0, counts.sum()) + even / len(counts)
+    def added() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([last]), pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["block", "counts"])
+
+    for batch in batches:
+        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+            if block != last:
+                if last is not None:
+                    yield added()
+                last, total = block, np.zeros(_BLOCK)
+            total += np.frombuffer(zlib.decompress(counts), np.uint32)
+    if last is not None:
+        yield added()
+
+
+def ngram_shares(texts: DataFrame, bits: int, even: float = 0.05) -> np.ndarray:
+    """The share of each of 2 to the power ``bits`` slots among all n-grams of the texts, mixed with a small ``even`` share for every slot."""
+    blocks = texts.mapInArrow(partial(_count, bits=bits), "block long, counts binary").repartition("block").sortWithinPartitions("block")
+    counts = np.zeros((1 << bits) // _BLOCK * _BLOCK, np.float32).reshape(-1, _BLOCK)
+    for row in blocks.mapInArrow(_add, "block long, counts binary").toLocalIterator():
+        counts[row.block] = np.frombuffer(row.counts, np.float32)
+    counts = counts.ravel()
+    return (1 - even) * counts / max(1.0, float(counts.sum(dtype=np.float64))) + even / len(counts)
 
 
 def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -94,14 +124,14 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def _rate(batches: Iterable[pa.RecordBatch], ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _rate(batches: Iterable[pa.RecordBatch], ratios: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tables, likeness = [np.zeros((0, 5), np.int64)], []
         for data, offsets in _parts(batch.column("text")):
             tables.append(text_statistics(data, offsets))
             words = split_words(data, offsets)
             shapes = word_shapes(data, words)
-            likeness += [float(ratios[slots].mean()) if len(slots := _slots(words, shapes, row)) else 0.0 for row in range(len(offsets) - 1)]
+            likeness += [float(ratios[slots].mean()) if len(slots := _slots(words, shapes, row, bits)) else 0.0 for row in range(len(offsets) - 1)]
         numbers = np.concatenate(tables)
         yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(numbers[:, k]) for k in range(5)), pa.array(likeness, pa.float64())], ["id", *_STATISTICS, "likeness"])
 
@@ -116,10 +146,12 @@ def rate_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     alike, an empty table gives no rows, and other columns are not read.
     """
     small_batches(docs.sparkSession)
-    ratios = np.log(ngram_shares(trusted.select(text_or_empty().alias("text")))) - np.log(ngram_shares(docs.select(text_or_empty(text_col).alias("text"))))
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    bits = slot_bits(texts.agg(F.sum(F.length("text"))).first()[0] or 0)
+    good, all_texts = trusted.select(text_or_empty().alias("text")), texts.select("text")
+    ratios = (np.log(ngram_shares(good, bits)) - np.log(ngram_shares(all_texts, bits))).astype(np.float32)
     kind = docs.schema[id_col].dataType.simpleString()
-    rated = texts.mapInArrow(partial(_rate, ratios=ratios), f"id {kind}, {', '.join(f'{k} long' for k in _STATISTICS)}, likeness double")
+    rated = texts.mapInArrow(partial(_rate, ratios=ratios, bits=bits), f"id {kind}, {', '.join(f'{k} long' for k in _STATISTICS)}, likeness double")
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     return rated.withColumnRenamed("id", id_col).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("likeness") >= threshold))
 
@@ -127,4 +159,6 @@ def rate_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
 def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate every document against all those labelled as good."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    return rate_texts(docs, docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
+    # Labels grow with the corpus, so they are joined alike at every size and never sent to all tasks.
+    good = labels.where("quality = 1").select("doc_id").hint("merge")
+    return rate_texts(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
