@@ -23,7 +23,7 @@ from meterstream.llm.words import Words, mix, split_words, word_shapes
 
 #: Slots of n-grams for each square root of the corpus's number of characters. Slots then fill up as the corpus
 #: grows, so their shares settle, and a table for a thousand times the text takes 32 times the memory.
-SLOTS = 45
+SLOTS = 16
 #: Slots that travel together, as one compressed block.
 _BLOCK = 1 << 12
 #: The least log-likelihood ratio for each n-gram at which a text is kept.
@@ -38,7 +38,7 @@ _STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 
 def slot_bits(characters: int) -> int:
     """The number of slots for a corpus, as a power of two."""
-    return max(16, math.ceil(math.log2(SLOTS * math.sqrt(characters + 1))))
+    return max(12, math.ceil(math.log2(SLOTS * math.sqrt(characters + 1))))
 
 
 def _slots(words: Words, shapes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -92,7 +92,7 @@ def _add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def ngram_shares(texts: DataFrame, bits: int, even: float = 0.05) -> np.ndarray:
     """The share of each of 2 to the power ``bits`` slots among all n-grams of the texts, mixed with a small ``even`` share for every slot."""
     blocks = texts.mapInArrow(partial(_count, bits=bits), "block long, counts binary").repartition("block").sortWithinPartitions("block")
-    counts = np.zeros((1 << bits) // _BLOCK * _BLOCK, np.float32).reshape(-1, _BLOCK)
+    counts = np.zeros(1 << bits, np.float32).reshape(-1, _BLOCK)
     for row in blocks.mapInArrow(_add, "block long, counts binary").toLocalIterator():
         counts[row.block] = np.frombuffer(row.counts, np.float32)
     counts = counts.ravel()

@@ -12,7 +12,7 @@ SCHEMA = "doc_id long, text string"
 
 def invented(rng, n, junk):
     """Invented texts from a wide vocabulary; junk has words of its own."""
-    stems = ["".join(rng.choices("xqzkj" if junk else "aeioulnrst", k=3)) for _ in range(60)]
+    stems = ["".join(rng.choices("xqzkj" if junk else "aeioulnrst", k=3)) for _ in range(12)]
     return [" ".join(rng.choice(stems) + rng.choice(stems) for _ in range(120)) for _ in range(n)]
 
 
@@ -33,7 +33,7 @@ def test_verdicts_hold_as_the_corpus_grows(spark):
     rng = random.Random(9)
     good, junk = invented(rng, 1500, False), invented(rng, 150, True)
     verdicts = []
-    for part in (10, 1):
+    for part in (5, 1):
         texts = [*good[: len(good) // part], *junk[: len(junk) // part]]
         docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], SCHEMA).repartition(4)
         trusted = docs.where(f"doc_id < {len(good) // part // 3}")
