@@ -12,6 +12,9 @@ from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text before it merges bytes.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: The byte that each letter of a token stands for: bytes that print are themselves, the others follow from 256 on.
+BYTE_LETTERS = {chr(byte): byte for byte in _SHOWN} | {chr(256 + k): byte for k, byte in enumerate(byte for byte in range(256) if byte not in _SHOWN)}
 #: Runs of white space that are too long for the regular expressions of tiktoken.
 _LONG_BLANK = re.compile(r"\s{5000}")
 
@@ -29,11 +32,8 @@ class ByteVocabulary:
         self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [byte for byte in range(256) if byte not in shown]
-        letters = {chr(byte): byte for byte in shown} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
         self.special = {token["content"]: token["id"] for token in content["added_tokens"] if token["special"]}
-        ranks = {bytes(letters[c] for c in token): k for token, k in content["model"]["vocab"].items() if token not in self.special}
+        ranks = {bytes(BYTE_LETTERS[c] for c in token): k for token, k in content["model"]["vocab"].items() if token not in self.special}
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in content["model"]["merges"]]
         if [content["model"]["vocab"][left + right] for left, right in merges] != list(range(256, 256 + len(merges))):
             raise ValueError("the tokens of this file are not numbered in the order of their merges")

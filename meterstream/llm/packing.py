@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from meterstream.llm.tables import read_table, small_batches, stored, text_or_empty
+from meterstream.llm.word_pairs import WordIds
 
 #: Queues at most; sources are dealt into them by hash, which bounds what a task must know of the others.
 QUEUES = 1 << 14
@@ -35,32 +35,22 @@ _KNOWN_WORDS = 800_000
 _CELLS = 1 << 20
 
 
-@cache
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes], str]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    return tokenizer, {}, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+_word_ids = cache(WordIds)
 
 
 def _encode(texts: list[str], path: str) -> list[bytes]:
     """Token ids of each text, as little-endian integers; each distinct word is encoded once."""
-    tokenizer, known, kind = _tokenizer(path)
-    split = [text.encode().split() for text in texts]
+    known = _word_ids(path)
     if len(known) > _KNOWN_WORDS:
         known.clear()
-    new = list({word for words in split for word in words if word not in known})
-    for low in range(0, len(new), 50_000):
-        some = new[low : low + 50_000]
-        for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, kind).tobytes()
-    return [b"".join([known[word] for word in words]) for words in split]
+    return [b"".join(map(known.__getitem__, text.encode().split())) for text in texts]
 
 
 def _tokenize(batches: Iterable[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Ids of each document and its place in its queue's part of this task."""
     sent: dict[int, int] = {}
     chunk = TaskContext.get().partitionId()
-    end = np.array([end_id], _tokenizer(path)[2]).tobytes()
+    end = np.array([end_id], _word_ids(path).kind).tobytes()
     for batch in batches:
         ids = [found + end for found in _encode(batch.column("text").to_pylist(), path)]
         queues, starts, counts = batch.column("queue").to_pylist(), [], []
@@ -204,7 +194,7 @@ def pack(
         wanted = spark.createDataFrame(list(shares.items()), "source string, parts long").groupBy(_queue(F.col("source")).alias("queue")).agg(F.sum("parts")).collect()
         wanted = {row[0]: row[1] for row in wanted}
         weights = np.array([wanted.get(queue, 1) for queue in queues.tolist()], np.int64)
-    cut = partial(_cut, schedule=Schedule(n, weights, length), queues=queues, length=length, kind=_tokenizer(tokenizer_file)[2])
+    cut = partial(_cut, schedule=Schedule(n, weights, length), queues=queues, length=length, kind=_word_ids(tokenizer_file).kind)
     placed = tokens.join(parts.select("queue", "chunk", "before"), ["queue", "chunk"]).withColumn("begin", F.col("before") + F.col("place"))
     pieces = placed.select("id", "queue", "begin", "n", "ids").mapInArrow(cut, f"id {id_kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
     return pieces.withColumnRenamed("id", id_col)
