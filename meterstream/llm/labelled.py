@@ -38,8 +38,9 @@ def training_texts(docs: DataFrame, labels: DataFrame, label_col: str, most_rows
     """``id``, ``label`` and ``text`` of at most ``most_rows`` labelled documents, chosen by a hash of their identifiers.
 
     The sample is drawn from the labels alone, and only its bounded list of
-    identifiers is sent to the tasks that read the texts. Rows without a
-    label or identifier don't count.
+    identifiers is sent to the tasks that read the texts. Documents that
+    repeat an identifier count once, by their first text in order. Rows
+    without a label or identifier don't count.
     """
     chosen = (
         labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -48,7 +49,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, label_col: str, most_rows
         .limit(most_rows)
     )
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    return stored(texts.join(F.broadcast(chosen), "id").select("id", "label", "text"))
+    found = texts.join(F.broadcast(chosen), "id").select("id", "label", "text")
+    return stored(found.groupBy("id", "label").agg(F.min("text").alias("text")))
 
 
 def with_features(texts: DataFrame, features: Features) -> DataFrame:

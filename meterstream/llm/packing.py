@@ -179,6 +179,8 @@ def pack(
     their own, and repeated rows are each packed. An empty table gives no
     rows, and other columns are not read.
     """
+    if shares and min(shares.values()) < 1:
+        raise ValueError("each share must be at least one part")
     spark = docs.sparkSession
     small_batches(spark)
     rows = docs.select(F.col(id_col).alias("id"), _queue(F.col(source_col)).alias("queue"), text_or_empty(text_col).alias("text"))
