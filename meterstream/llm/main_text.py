@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterstream.llm.tables import read_table, small_batches, stored, text_or_empty
 
@@ -28,8 +31,8 @@ ASIDE_NAMES = {
     "promo", "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
     "comment-list", "comment-respond", "comments-area", "related-posts",
 }
-#: Names of articles that are a reader's comment on another one.
-COMMENT_NAMES = {"comment", "comments", "comment-body"}
+#: Names of readers' comments and of the parts of a page that hold them; an article in there is a comment.
+COMMENT_NAMES = {"comment", "comments", "comment-body", "comment-list", "comments-area", "disqus", "replies"}
 #: Elements that begin a block of text of their own.
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure", "form", "h1", "h2", "h3", "h4",
@@ -38,54 +41,71 @@ BLOCKS = {
 #: Open elements that the start of another one closes.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</([a-zA-Z][^\s/>]*)[^>]*>|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Quotes count only at the start of an attribute's value. Nothing here is tried twice, and an unclosed tag ends at the next one.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|</([a-zA-Z][^\s/<>]*)[^<>]*>|<([a-zA-Z][^\s/<>]*)((?>[^<>=]+|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)>""", re.S
+)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 
 
 class Element:
     """An element with its texts and elements in page order."""
 
-    __slots__ = ("aside", "content", "declared", "name", "wraps")
+    __slots__ = ("aside", "comments", "content", "declared", "inside", "name", "wraps")
 
-    def __init__(self, name: str, attributes: str = "") -> None:
+    def __init__(self, name: str, attributes: str = "", parent: Element | None = None) -> None:
         self.name, self.content = name, []
         names = {name for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()} if "=" in attributes else set()
         self.aside = name in ASIDE or (name not in ("html", "body", "article", "main") and bool(names & ASIDE_NAMES))
-        self.declared = name == "main" or name == "article" and not names & COMMENT_NAMES
+        self.inside = parent is not None and (parent.inside or parent.aside)  # whether an aside is around it
+        self.comments = bool(names & COMMENT_NAMES) or parent is not None and parent.comments
+        self.declared = name == "main" or name == "article" and not self.comments
         self.wraps = False  # whether a declared article or main part is inside
 
 
 def parse(page: str) -> Element:
-    """The element tree of a page; unclosed and stray tags are borne with."""
+    """The element tree of a page; unclosed and stray tags are borne with.
+
+    The root is ``declared`` if an article or main part stands outside all asides.
+    """
     root = Element("html")
     stack, at = [root], 0
+    opened_names: Counter[str] = Counter()  # open elements of each name
     while found := _MARKUP.search(page, at):
         if found.start() > at:
             stack[-1].content.append(html.unescape(page[at : found.start()]))
         at = found.end()
         if close := found[1]:
-            names = [element.name for element in stack]
-            if close.lower() in names[1:]:
-                del stack[len(names) - 1 - names[::-1].index(close.lower()) :]
+            name = close.lower()
+            if opened_names[name]:
+                while len(stack) > 1:
+                    ended = stack.pop().name
+                    opened_names[ended] -= 1
+                    if ended == name:
+                        break
         elif opened := found[2]:
             name = opened.lower()
             if name in BLOCKS:
                 while len(stack) > 1 and (stack[-1].name == "p" or any(e.name == "p" for e in stack[-3:]) and stack[-1].name not in BLOCKS):
-                    stack.pop()
-            if stack[-1].name in CLOSED_BY.get(name, ()):
-                stack.pop()
-            element = Element(name, found[3])
+                    opened_names[stack.pop().name] -= 1
+            if len(stack) > 1 and stack[-1].name in CLOSED_BY.get(name, ()):
+                opened_names[stack.pop().name] -= 1
+            element = Element(name, found[3], stack[-1])
             stack[-1].content.append(element)
             if element.declared:
-                for outer in stack:
+                for outer in reversed(stack):
+                    if outer.wraps:
+                        break
                     outer.wraps = True
+                root.declared = root.declared or not element.inside
             if name in RAW:
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
                 element.content.append(page[at : end.start() if end else len(page)])
                 at = end.end() if end else len(page)
             elif name not in VOID and not found[3].endswith("/"):
                 stack.append(element)
+                opened_names[name] += 1
     stack[-1].content.append(html.unescape(page[at:]))
     return root
 
@@ -114,9 +134,11 @@ def blocks(root: Element, deleted: set[int], hashes: dict[int, int]) -> list[str
     """Texts of the blocks outside deleted subtrees and asides, with single blanks.
 
     Only whole blocks are deleted, never a phrase inside a sentence. What a page declares as its article is never taken for template, even
-    if other pages of the site repeat a passage of it, and no element around an article or main part is deleted as a whole.
+    if other pages of the site repeat a passage of it, and no element around an article or main part is deleted as a whole, unless it is
+    an aside with a teaser and the page has its article elsewhere. A form goes unless it holds most of the page's text.
     """
     out: list[list[str]] = [[]]
+    whole = cache(partial(_text_size, root))
     todo: list[tuple[Element | str | None, bool]] = [(root, False)]
     while todo:
         part, declared = todo.pop()
@@ -129,11 +151,24 @@ def blocks(root: Element, deleted: set[int], hashes: dict[int, int]) -> list[str
         else:
             declared = declared or part.name == "article"
             edge = [(None, declared)] if part.name in BLOCKS else []
-            kept = part.wraps or not part.aside and (declared or part.name not in BLOCKS or hashes.get(id(part)) not in deleted)
+            aside = part.aside or part.name == "form" and 2 * _text_size(part) < whole()
+            kept = part.wraps and not (aside and root.declared) or not aside and (declared or part.name not in BLOCKS or hashes.get(id(part)) not in deleted)
             todo += [*edge, *((inner, declared) for inner in reversed(part.content) if kept), *edge]
     return [text for parts in out if (text := _SPACE.sub(" ", "".join(parts)).strip())]
 
 
+def _text_size(element: Element) -> int:
+    """Characters of text in an element, blanks left out."""
+    size, todo = 0, [element]
+    while todo:
+        for part in todo.pop().content:
+            if isinstance(part, str):
+                size += len("".join(part.split()))
+            elif part.name not in RAW:
+                todo.append(part)
+    return size
+
+
 def _hash(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hosts, pages, found = batch.column("host").to_pylist(), [], []
@@ -177,7 +212,7 @@ def site_templates(pages: DataFrame, least_pages: int = 10, least_share: float =
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 10, least_share: float = 0.2) -> DataFrame:
-    """All columns of the pages but the markup, with the main ``text``: one line for each block.
+    """All columns of the pages but the markup, with the main ``text`` (in place of a column of that name): one line for each block.
 
     Subtrees of the site's template outside its declared articles go, as do elements that HTML itself or
     their class names mark as navigation, adverts, notices or reader
@@ -186,11 +221,10 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     without an address share one nameless host, and repeated rows each return.
     """
     small_batches(pages.sparkSession)
-    rows = pages.select(F.struct(*(c for c in pages.columns if c != html_col)).alias("row"), host_of(url_col).alias("host"), text_or_empty(html_col).alias("html"))
+    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns if c not in (html_col, "text"))).alias("row"), host_of(url_col).alias("host"), text_or_empty(html_col).alias("html"))
     templates = stored(site_templates(rows.select("host", "html"), least_pages, least_share))
     ready = rows.join(templates, "host", "left").select("row", "html", "template")
-    kind = ready.schema["row"].dataType.simpleString()
-    return ready.mapInArrow(_extract, f"row {kind}, text string").select("row.*", "text")
+    return ready.mapInArrow(_extract, StructType([ready.schema["row"], StructField("text", StringType())])).select("row.*", "text")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
