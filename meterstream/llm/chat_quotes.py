@@ -62,12 +62,41 @@ def passage_parts(passage: str) -> tuple[str, set[str]]:
     return whole, (parts | {whole}) - {""}
 
 
-_PARSED = "message long, own string, own_hashes array<long>, quoted array<struct<level: int, hash: long, part: boolean, size: int>>"
+def quote_chains(passages: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Passages with what they answer: ``level``, how many passages are taken together, and a hash of them.
+
+    Takes level and hash of each passage, in order. A passage answers the
+    nearest one before it that is quoted more deeply, which holds in every
+    later quote of it as well. Chains of 2, 3, 4, 6, 8, 12 and so on are
+    given, so that even endless quotes of quotes give few.
+    """
+    open_passages: list[int] = []
+    doubled: list[list[tuple[int, int]]] = []  # for each passage: hash of the next 1, 2, 4 ... and the passage after them
+    for at, (level, own) in enumerate(passages):
+        while open_passages and passages[open_passages[-1]][0] <= level:
+            open_passages.pop()
+        steps = [(own, open_passages[-1] if open_passages else -1)]
+        open_passages.append(at)
+        doubled.append(steps)
+        for step in range(len(passages)):
+            joined, after = steps[step]
+            if after < 0:
+                break
+            if step and len(doubled[after]) >= step:
+                yield level, 3 << (step - 1), hash((joined, doubled[after][step - 1][0], 3))
+            if len(doubled[after]) <= step:
+                break
+            further, end = doubled[after][step]
+            steps.append((hash((joined, further)), end))
+            yield level, 2 << step, steps[-1][0]
+
+
+_PARSED = "message long, own string, own_hashes array<long>, quoted array<struct<level: int, hash: long, chain: int, size: int>>"
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Own and quoted passages as hashes; parts have the inverse hash, so that they only meet parts."""
-    kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("part", pa.bool_()), ("size", pa.int32())]))
+    """Own and quoted passages as hashes; parts have the inverse hash, so that they only meet parts, and a chain of 0."""
+    kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("chain", pa.int32()), ("size", pa.int32())]))
     for batch in batches:
         own, hashes, quoted = [], [], []
         for text in batch.column("text").to_pylist():
@@ -75,12 +104,15 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = [(passage, whole, parts) for level, passage, whole, parts in passages if not level]
             own.append("\n".join(passage for passage, _, _ in written))
             wholes = {whole for _, whole, _ in written} | {" ".join(whole for _, whole, _ in written if whole)}
-            hashes.append([*(_hash(whole) for whole in wholes if whole), *(~_hash(part) for part in wholes.union(*(parts for _, _, parts in written)) if part)])
-            found = []
+            marks = [(level, _hash(whole)) for level, _, whole, _ in passages if whole]
+            chains = {*quote_chains(marks), *quote_chains(marks[::-1])}  # replies stand below what they answer, or above it
+            parts = wholes.union(*(parts for _, _, parts in written))
+            hashes.append([*(_hash(whole) for whole in wholes if whole), *(~_hash(part) for part in parts if part), *{chain for level, _, chain in chains if not level}])
+            found = [{"level": level, "hash": chain, "chain": n, "size": 0} for level, n, chain in chains if level]
             for level, _, whole, parts in passages:
                 if level and whole:
-                    found.append({"level": level, "hash": _hash(whole), "part": False, "size": len(whole)})
-                    found += [{"level": level, "hash": ~_hash(part), "part": True, "size": len(part)} for part in parts]
+                    found.append({"level": level, "hash": _hash(whole), "chain": 1, "size": len(whole)})
+                    found += [{"level": level, "hash": ~_hash(part), "chain": 0, "size": len(part)} for part in parts]
             quoted.append(found)
         yield pa.RecordBatch.from_arrays([batch.column("message"), pa.array(own, pa.string()), pa.array(hashes, pa.list_(pa.int64())), pa.array(quoted, kind)], ["message", "own", "own_hashes", "quoted"])
 
@@ -105,9 +137,11 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     """Conversations of messages: ``conversation``, ``position``, ``parent``, ``depth`` and the message's own ``text``.
 
     Identifiers are whole numbers that rise with time. A message's parent is
-    the author of the passage that it quotes at the lowest level; where
-    several earlier messages wrote that passage, the latest one. If none wrote
-    it as a whole, the longest paragraph or line of it that just one earlier
+    the author of the passage that it quotes at the lowest level. Where
+    several earlier messages wrote that passage, deeper quotes decide: the
+    author is the one who answered the same passages, as far back as both
+    messages show, and of several such authors the latest. If none wrote it as
+    a whole, the longest paragraph or line of it that just one earlier
     message wrote decides; a greeting that many wrote tells nothing. A
     conversation is named by its first message and ordered by identifier, so
     that every reply stands after what it answers. ``depth`` is the deepest
@@ -121,8 +155,8 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     small_batches(messages.sparkSession)
     rows = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("message"), text_or_empty(text_col).alias("text"))
     parsed = stored(rows.groupBy("message").agg(F.min("text").alias("text")).mapInArrow(_parse, _PARSED))
-    wrote = parsed.select(F.explode("own_hashes").alias("hash"), F.col("message").alias("author"), F.lit(None).cast("long").alias("reader"), F.lit(0).alias("level"), F.lit(False).alias("part"), F.lit(0).alias("size"))
-    quotes = parsed.select(F.col("message").alias("reader"), F.explode("quoted").alias("q")).select("q.hash", F.lit(None).cast("long").alias("author"), "reader", "q.level", "q.part", "q.size")
+    wrote = parsed.select(F.explode("own_hashes").alias("hash"), F.col("message").alias("author"), F.lit(None).cast("long").alias("reader"), F.lit(0).alias("level"), F.lit(0).alias("chain"), F.lit(0).alias("size"))
+    quotes = parsed.select(F.col("message").alias("reader"), F.explode("quoted").alias("q")).select("q.hash", F.lit(None).cast("long").alias("author"), "reader", "q.level", "q.chain", "q.size")
     # The latest author before each reader is a running maximum over both; a slice of time keeps a common passage from one task.
     slices = F.expr(f"coalesce(author, reader) div {SLICE}").alias("slice")
     both = wrote.unionByName(quotes).select("*", slices)
@@ -131,9 +165,9 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     ends = ends.select("hash", "slice", F.max("latest").over(earlier).alias("before"), F.min("earliest").over(Window.partitionBy("hash")).alias("earliest"))
     time = Window.partitionBy("hash", "slice").orderBy(F.coalesce("author", "reader"), F.col("reader").isNull()).rowsBetween(Window.unboundedPreceding, -1)
     near = both.withColumn("near", F.max("author").over(time)).where("reader is not null")
-    found = near.join(ends, ["hash", "slice"]).select("reader", "level", "part", "size", "earliest", F.coalesce("near", "before").alias("author"))
-    found = found.where("author is not null and (not part or author = earliest)")
-    parents = stored(found.groupBy(F.col("reader").alias("message")).agg(F.min(F.struct("level", "part", -F.col("size"), (-F.col("author")).alias("last"))).alias("best")).select("message", (-F.col("best.last")).alias("parent")))
+    found = near.join(ends, ["hash", "slice"]).select("reader", "level", "chain", "size", "earliest", F.coalesce("near", "before").alias("author"))
+    found = found.where("author is not null and (chain > 0 or author = earliest)")
+    parents = stored(found.groupBy(F.col("reader").alias("message")).agg(F.min(F.struct("level", -F.col("chain"), -F.col("size"), (-F.col("author")).alias("last"))).alias("best")).select("message", (-F.col("best.last")).alias("parent")))
     told = parsed.join(parents, "message", "left").join(first_messages(parents), "message", "left")
     order = Window.partitionBy("conversation").orderBy("message")
     return told.select(
