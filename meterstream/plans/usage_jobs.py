@@ -34,7 +34,7 @@ from meterstream.functions.units import (
     report_key,
     utc_day,
 )
-from meterstream.operators import lateness, messages, partials, usage
+from meterstream.operators import lateness, messages, partials, recovery, usage
 from meterstream.schemas import LINE_DDL
 from meterstream.sources.frames import once_per_frame, read_frames, read_table, table_path
 from meterstream.sources import sinks
@@ -476,6 +476,25 @@ def strict_stop_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unbilled_usage_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extra hourly lines for usage that was skipped or rejected although its meaning is clear, beside what was billed.
+
+    The run's folder keeps the frames that stay unbilled, with their reason.
+    """
+    decoded = _decoded_run(spark, tables_dir, "unbilled_usage_recovery")
+    records = recovery.recovered_usage(decoded, f"{sinks.new_output(spark, 'unbilled_usage_recovery')}/unbilled")
+    billed = usage.window_totals(messages.accepted_of(decoded), HOUR_MS).select("key", "period_end", F.col("units").alias("billed"))
+    return usage.window_totals(records, HOUR_MS).join(billed, ["key", "period_end"], "left").select(
+        "key",
+        "period_end",
+        F.col("orgId").alias("ouId"),
+        F.col("project").alias("propertyName"),
+        F.col("records").alias("frames"),
+        F.col("units").cast("double").alias("added_usage"),
+        F.coalesce("billed", F.lit(0)).cast("double").alias("billed_usage"),
+    )
+
+
 def active_keys_per_hour_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Records and an estimate of distinct record keys per UTC hour of event time (HyperLogLog++)."""
     records = _accepted(spark, tables_dir)
