@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterstream.schemas import FRAME_SCHEMA
-from meterstream.sources.frames import broker_days, frames_of_day, read_frames
+from meterstream.sources.frames import broker_days, frames_of_day, read_frames, table_path
 
 
 def read_frames_stream(
@@ -21,11 +21,13 @@ def read_frames_stream(
 ) -> DataFrame:
     """A folder of Parquet topic exports as a stream of frames.
 
-    With ``table``, only ``<table>.parquet`` files of the folder are read.
+    With ``table``, only ``<table>.parquet`` of the folder is read, be it one
+    file or a folder of part files.
     """
     reader = spark.readStream.schema(FRAME_SCHEMA)
     if table:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+        # A stream takes a single file only from a pattern; this one matches just the table.
+        folder = table_path(folder, f"{{{table}}}")
     else:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:

@@ -187,3 +187,17 @@ def test_replayed_days_leave_state(spark, tables, broker_records):
     batch = {g: (t["units"], t["bytes"]) for g, t in brute.window_totals(broker_records).items()}
     assert {**emitted, **held} == batch
     assert len({period for _, period in held}) <= 1
+
+
+@pytest.fixture(scope="module")
+def part_tables(spark, tables):
+    """The text and usage topics as tables of several part files each."""
+    folder = new_run_dir(spark, "part_tables")
+    for name in ("text_frames", "usage_frames"):
+        spark.read.parquet(f"{tables}/{name}.parquet").repartition(3, "partition", "offset").write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_line_split_reads_part_files(spark, tables, part_tables):
+    got = Counter(tuple(r) for r in TS.line_split_stream(spark, part_tables).collect())
+    assert got == Counter(tuple(r) for r in T.line_split(spark, tables).select("partition", "offset", "pos", "key", "word").collect())
