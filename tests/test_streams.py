@@ -201,3 +201,8 @@ def part_tables(spark, tables):
 def test_line_split_reads_part_files(spark, tables, part_tables):
     got = Counter(tuple(r) for r in TS.line_split_stream(spark, part_tables).collect())
     assert got == Counter(tuple(r) for r in T.line_split(spark, tables).select("partition", "offset", "pos", "key", "word").collect())
+
+
+def test_pipe_reads_part_files(spark, tables, part_tables):
+    got = Counter(tuple(r) for r in TS.pipe_stream(spark, part_tables).collect())
+    assert got == Counter(tuple(r) for r in T.pipe(spark, tables).collect())
