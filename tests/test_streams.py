@@ -206,3 +206,9 @@ def test_line_split_reads_part_files(spark, tables, part_tables):
 def test_pipe_reads_part_files(spark, tables, part_tables):
     got = Counter(tuple(r) for r in TS.pipe_stream(spark, part_tables).collect())
     assert got == Counter(tuple(r) for r in T.pipe(spark, tables).collect())
+
+
+def test_mirror_reads_part_files(spark, tables, part_tables):
+    rows = brute.frames_once(read_rows(f"{tables}/usage_frames.parquet"))
+    got = Counter((r.key, r.value) for r in TS.pipe_usage_topic(spark, part_tables).collect())
+    assert got == Counter((r["key"], r["value"]) for r in rows)
