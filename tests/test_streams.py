@@ -212,3 +212,8 @@ def test_mirror_reads_part_files(spark, tables, part_tables):
     rows = brute.frames_once(read_rows(f"{tables}/usage_frames.parquet"))
     got = Counter((r.key, r.value) for r in TS.pipe_usage_topic(spark, part_tables).collect())
     assert got == Counter((r["key"], r["value"]) for r in rows)
+
+
+def test_processing_time_reads_part_files(spark, part_tables, broker_records):
+    got = Counter((r.partition, r.offset, r.key) for r in S.processing_time(spark, part_tables).collect())
+    assert got == Counter((r["partition"], r["offset"], r["key"]) for r in broker_records)
