@@ -217,3 +217,8 @@ def test_mirror_reads_part_files(spark, tables, part_tables):
 def test_processing_time_reads_part_files(spark, part_tables, broker_records):
     got = Counter((r.partition, r.offset, r.key) for r in S.processing_time(spark, part_tables).collect())
     assert got == Counter((r["partition"], r["offset"], r["key"]) for r in broker_records)
+
+
+def test_word_count_reads_part_files(spark, tables, part_tables):
+    got = {r.word: r["count"] for r in TS.word_count_stream(spark, part_tables).collect()}
+    assert got == {r.word: r["count"] for r in T.word_count(spark, tables).collect()}
