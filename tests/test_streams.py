@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterstream.plans import text_jobs as T
+from meterstream.plans import usage_jobs as U
 from meterstream.session import new_run_dir
 from meterstream.streaming import text_stream as TS
 from meterstream.streaming import runs as R
@@ -219,6 +220,11 @@ def test_processing_time_reads_part_files(spark, part_tables, broker_records):
     assert got == Counter((r["partition"], r["offset"], r["key"]) for r in broker_records)
 
 
+def test_stream_quarantine_reads_part_files(spark, tables, part_tables):
+    got = Counter((r.partition, r.offset, r.reason) for r in S.stream_quarantine(spark, part_tables).collect())
+    assert got and got == Counter((r.partition, r.offset, r.reason) for r in U.quarantine(spark, tables).collect())
+
+
 def test_word_count_reads_part_files(spark, tables, part_tables):
     got = {r.word: r["count"] for r in TS.word_count_stream(spark, part_tables).collect()}
     assert got == {r.word: r["count"] for r in T.word_count(spark, tables).collect()}
