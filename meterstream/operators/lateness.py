@@ -25,6 +25,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_OFFSETS_PER_CHUNK = 1 << 20
+#: Rows that one task sorts by offset, about.
+ROWS_PER_TASK = 1 << 18
+
+
+def even_tasks(frames: DataFrame) -> int:
+    """Number of tasks among which to deal the records of ``frames``, so that a task's share stays the same as a topic grows.
+
+    Parquet files know their number of rows, so the count reads no column.
+    """
+    return max(frames.sparkSession.sparkContext.defaultParallelism, -(-frames.count() // ROWS_PER_TASK))
 
 
 def with_stream_time(
@@ -35,23 +45,27 @@ def with_stream_time(
     offsets_per_chunk: int = DEFAULT_OFFSETS_PER_CHUNK,
     drop_copies: bool = False,
     materialize: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``stream_ms``: the partition's stream time at each record.
 
     With ``drop_copies``, repeated rows (copies of a frame) are removed in
-    the same shuffle that groups records by (partition, chunk): copies share
-    both, so one exchange serves the copy removal, the window and the chunk
-    maxima. With ``materialize`` (the default) the windowed rows are
+    the same sort that orders records by offset: copies end up side by side,
+    and do not change the running maximum. ``tasks`` (see :func:`even_tasks`)
+    is the number of tasks that share this sort; without it, Spark decides. With ``materialize`` (the default) the windowed rows are
     checkpointed under ``spark.checkpoint.dir`` before their two uses.
     """
     chunk = F.call_function("div", F.col(offset_col).cast("bigint"), F.lit(offsets_per_chunk).cast("bigint"))
     chunked = records.withColumn("_chunk", chunk)
-    if drop_copies:
-        chunked = chunked.repartition(partition_col, "_chunk").distinct()
-    within = Window.partitionBy(partition_col, "_chunk").orderBy(offset_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    if tasks:
+        chunked = chunked.repartition(tasks, partition_col, "_chunk")
+    others = [c for c in records.columns if drop_copies and c not in (partition_col, offset_col)]
+    by_offset = Window.partitionBy(partition_col, "_chunk").orderBy(offset_col, *others)
+    within = by_offset.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = chunked.withColumn("_local_max", F.max(event_col).over(within))
+    if drop_copies:
+        row = F.struct(offset_col, *others)
+        local = local.withColumn("_copy", F.lag(row).over(by_offset).eqNullSafe(row)).where(~F.col("_copy")).drop("_copy")
     if materialize:
         # Both the chunk maxima and the final join read these rows; writing
         # them once to the shared checkpoint folder keeps the upstream parse
@@ -84,7 +98,8 @@ def mark_late(
     period_end_col: str = "period_end",
     offsets_per_chunk: int = DEFAULT_OFFSETS_PER_CHUNK,
     drop_copies: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``stream_ms`` and ``late`` for the given grace."""
-    timed = with_stream_time(records, event_col, offsets_per_chunk=offsets_per_chunk, drop_copies=drop_copies)
+    timed = with_stream_time(records, event_col, offsets_per_chunk=offsets_per_chunk, drop_copies=drop_copies, tasks=tasks)
     return timed.withColumn("late", late_flag(grace_ms, period_end_col))

@@ -229,3 +229,11 @@ def test_payload_time_and_windows(spark, tables, records):
     for r in records:
         e = brute.event_ms(r)
         assert windows[(r["partition"], r["offset"])] == (e - e % 3000, e - e % 3000 + 3000)
+
+
+def test_sorted_share_of_a_task_stays_the_same(spark, tables, monkeypatch):
+    frames = spark.read.parquet(f"{tables}/usage_frames.parquet")
+    monkeypatch.setattr(lateness, "ROWS_PER_TASK", 20)
+    rows = frames.count()
+    assert lateness.even_tasks(frames) == -(-rows // 20)
+    assert lateness.even_tasks(frames.unionAll(frames)) == -(-2 * rows // 20)
