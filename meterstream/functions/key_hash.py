@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FACTOR, _SEED, _MASK = 0x5BD1E995, 0x9747B28C, 0xFFFFFFFF
-
-
-def _times_factor(x: Column) -> Column:
-    """Product modulo 2^32; it fits a signed 64-bit integer before the cut."""
-    return (x * F.lit(_FACTOR).cast("bigint")).bitwiseAND(F.lit(_MASK))
-
-
-def _folded(x: Column, bits: int) -> Column:
-    return x.bitwiseXOR(F.shiftright(x, bits))
+_FACTOR, _SEED = np.uint32(0x5BD1E995), np.uint32(0x9747B28C)
+
+
+def hashed_keys(keys: pd.Series) -> pd.Series:
+    """32-bit MurmurHash2 of each key, word by word over all keys at once; null for null keys."""
+    known = keys.notna().to_numpy()
+    data = [bytes(key) for key in keys[known]]
+    sizes = np.fromiter(map(len, data), np.int64, len(data))
+    whole, rest = sizes // 4, np.flatnonzero(sizes % 4)
+    padded = b"".join(key + bytes(-len(key) % 4) for key in data)
+    words = np.frombuffer(padded, "<u4")
+    ends = np.cumsum((sizes + 3) // 4)
+    starts = ends - (sizes + 3) // 4
+    h = _SEED ^ sizes.astype(np.uint32)
+    rows, at = np.flatnonzero(whole), 0
+    while len(rows):
+        k = words[starts[rows] + at] * _FACTOR
+        h[rows] = (h[rows] * _FACTOR) ^ ((k ^ (k >> 24)) * _FACTOR)
+        at += 1
+        rows = rows[whole[rows] > at]
+    h[rest] = (h[rest] ^ words[starts[rest] + whole[rest]]) * _FACTOR
+    h = (h ^ (h >> 13)) * _FACTOR
+    hashes = pd.Series(pd.NA, index=keys.index, dtype="Int64")
+    hashes[known] = (h ^ (h >> 15)).astype(np.int64)
+    return hashes
 
 
 def murmur2(key: Column) -> Column:
     """32-bit MurmurHash2 of binary keys, as an unsigned number; null for null keys."""
-    size, digits = F.octet_length(key).cast("int"), F.hex(key)
-    words, rest = F.floor(size / 4).cast("int"), size % 4
-
-    def word(at: Column) -> Column:
-        """Four bytes from byte ``at`` on, or those that are left, lowest first."""
-        pairs = [F.substring(digits, at * 2 + F.lit(1 + 2 * byte), F.lit(2)) for byte in (3, 2, 1, 0)]
-        return F.conv(F.concat(*pairs), 16, 10).cast("bigint")
-
-    starts = F.slice(F.sequence(F.lit(0), words), F.lit(1), words)
-    mixed = F.transform(F.transform(starts, lambda i: _times_factor(word(i * 4))), lambda k: _times_factor(_folded(k, 24)))
-    return F.aggregate(
-        F.when(rest > 0, F.concat(mixed, F.array(F.lit(-1).cast("bigint")))).otherwise(mixed),
-        F.lit(_SEED).cast("bigint").bitwiseXOR(size.cast("bigint")),
-        lambda h, k: F.when(k < 0, _times_factor(h.bitwiseXOR(word(size - rest)))).otherwise(_times_factor(h).bitwiseXOR(k)),
-        lambda h: F.element_at(F.transform(F.array(_folded(h, 13)), lambda x: _folded(_times_factor(x), 15)), 1),
-    )
+    return F.pandas_udf(hashed_keys, "bigint")(key)
 
 
 def key_partition(key: Column, partitions: int) -> Column:

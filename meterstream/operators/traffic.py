@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterstream.config import HOUR_MS
 from meterstream.functions.key_hash import key_partition
 from meterstream.functions.units import billable_units, event_ms, period_start
-from meterstream.operators.lateness import with_stream_time
+from meterstream.operators.lateness import even_tasks, with_stream_time
 from meterstream.sources.frames import broker_ms
 
 #: Arrival times in one slice of a moved topic, in milliseconds.
@@ -67,9 +67,11 @@ def moved_frames(frames: DataFrame, partitions: int) -> DataFrame:
     together by old partition. Offsets are counted within slices of arrival
     time, each starting at the number of frames in the slices before.
     """
-    arrived = with_stream_time(frames.withColumn("broker_ms", broker_ms()), "broker_ms", drop_copies=True)
-    target = F.coalesce(key_partition(F.col("key"), partitions), F.col("partition") % partitions).alias("new_partition")
-    placed = arrived.select("*", target, period_start(F.coalesce("stream_ms", F.lit(0)), PLACING_MS).alias("slice"))
+    target = F.coalesce(key_partition(F.col("key"), partitions), F.col("partition") % partitions)
+    # Keys are hashed here, before the stream times are written, so that both uses of the rows below find the result.
+    sent = frames.withColumns({"broker_ms": broker_ms(), "new_partition": target})
+    arrived = with_stream_time(sent, "broker_ms", drop_copies=True, tasks=even_tasks(frames))
+    placed = arrived.select("*", period_start(F.coalesce("stream_ms", F.lit(0)), PLACING_MS).alias("slice"))
     slices = placed.groupBy("new_partition", "slice").agg(F.count(F.lit(1)).alias("frames"))
     before = F.sum("frames").over(Window.partitionBy("new_partition").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
     slices = slices.select("new_partition", "slice", F.coalesce(before, F.lit(0)).alias("before"))

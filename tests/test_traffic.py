@@ -111,3 +111,10 @@ def test_moved_files_are_in_order(spark, tables, tmp_path):
     for folder in (tmp_path / "moved").glob("new_partition=*"):
         offsets = [row["new_offset"] for file in sorted(folder.glob("*.parquet")) for row in read_rows(str(file))]
         assert offsets == list(range(len(offsets)))
+
+
+def test_keys_are_hashed_before_rows_are_written(spark, frames, tables, capsys):
+    """The moved rows are read more than once, so their plan must not hash the keys again."""
+    traffic.moved_frames(spark.read.parquet(f"{tables}/usage_frames.parquet"), 16).explain()
+    plan = capsys.readouterr().out
+    assert "new_partition" in plan and "ArrowEvalPython" not in plan and "aggregate(" not in plan
