@@ -7,11 +7,13 @@ same checkpoint to pick up new input. With ``every`` (an interval such as
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meterstream.operators.lateness import even_tasks
 from meterstream.schemas import FRAME_SCHEMA
 from meterstream.sources.frames import broker_days, frames_of_day, read_frames, table_path
 
@@ -35,17 +37,39 @@ def read_frames_stream(
     return reader.parquet(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give the session other settings for a while; a stream keeps those it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def replay_by_day(spark: SparkSession, frames_path: str, run_dir: str, run: Callable[[DataFrame], object]) -> None:
     """Replay a topic export as it arrived: each UTC day of broker time becomes new files, and ``run`` takes them in.
 
     ``run`` gets the frame stream, waits for the end of the available input,
     and resumes from its own checkpoint, so the periods of one day leave its
     state before the next day is read.
+
+    Each micro-batch saves every partition of the state, however few rows it
+    holds, so the state gets as many partitions as one day's frames ask for.
     """
     frames = read_frames(spark, frames_path)
-    for day in broker_days(frames):
-        frames_of_day(frames, day).write.mode("overwrite").parquet(f"{run_dir}/source/day={day}")
-        run(read_frames_stream(spark, f"{run_dir}/source"))
+    days = broker_days(frames)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-even_tasks(frames) // max(len(days), 1)))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        for day in days:
+            frames_of_day(frames, day).write.mode("overwrite").parquet(f"{run_dir}/source/day={day}")
+            run(read_frames_stream(spark, f"{run_dir}/source"))
 
 
 def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from meterstream.operators import lateness
 from meterstream.plans import text_jobs as T
 from meterstream.plans import usage_jobs as U
 from meterstream.session import new_run_dir
@@ -228,3 +229,15 @@ def test_stream_quarantine_reads_part_files(spark, tables, part_tables):
 def test_word_count_reads_part_files(spark, tables, part_tables):
     got = {r.word: r["count"] for r in TS.word_count_stream(spark, part_tables).collect()}
     assert got == {r.word: r["count"] for r in T.word_count(spark, tables).collect()}
+
+
+def test_replay_sizes_state_by_a_day(spark, tables, monkeypatch):
+    """State partitions follow the frames of one day; the session gets its own settings back."""
+    monkeypatch.setattr(lateness, "ROWS_PER_TASK", 20)
+    path = f"{tables}/usage_frames.parquet"
+    setting, seen = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(setting)
+    R.replay_by_day(spark, path, new_run_dir(spark, "sized_state"), lambda frames: seen.append(int(spark.conf.get(setting))))
+    per_day = spark.read.parquet(path).count() / len(seen) / 20
+    assert len(set(seen)) == 1 and per_day <= seen[0] <= per_day + 2
+    assert spark.conf.get(setting) == before
