@@ -62,11 +62,16 @@ def replay_by_day(spark: SparkSession, frames_path: str, run_dir: str, run: Call
 
     Each micro-batch saves every partition of the state, however few rows it
     holds, so the state gets as many partitions as one day's frames ask for.
+    Its rows are not counted for progress reports, as that takes a lookup for every row written or removed.
     """
     frames = read_frames(spark, frames_path)
     days = broker_days(frames)
     tasks = max(spark.sparkContext.defaultParallelism, -(-even_tasks(frames) // max(len(days), 1)))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    with session_settings(spark, settings):
         for day in days:
             frames_of_day(frames, day).write.mode("overwrite").parquet(f"{run_dir}/source/day={day}")
             run(read_frames_stream(spark, f"{run_dir}/source"))
