@@ -77,24 +77,25 @@ def accepted_stream(
     Copies of a frame are dropped by frame id within their period: the
     copy-removal state and its late rule both follow the period end, exactly
     as the window totals do, so the removal never drops a record the totals
-    would still accept, and its state goes when the period closes.
+    would still accept, and its state goes when the period closes. Where the
+    message does not set the time, copies go before messages are parsed: the
+    shuffle by frame id then deals the parse evenly to all tasks, however the
+    frames lie in files.
     """
+
+    def once_per_period(timed: DataFrame) -> DataFrame:
+        windowed = timed.withWatermark("ts", _ms(watermark_ms)).withColumn("window", F.window("ts", _period(period_ms)))
+        return windowed.dropDuplicates(["topic", "partition", "offset", "window"])
+
     early = time_source != PAYLOAD_TIME
     if early:
         stamped = frames.withColumn("broker_ms", broker_ms()).withColumn("ts", event_time_column(time_source))
-        frames = stamped.drop("broker_ms").withWatermark("ts", _ms(watermark_ms))
-    parsed = tj.with_decoded(messages.parsed_frames(frames, TAG_REPORT, ("ts",) if early else ()), (TAG_REPORT,))
-    wanted = (F.col("reason") == tj.OK) & F.col("key").isNotNull()
-    if early:
-        # The filter reads ts, which keeps the optimizer from moving it below the watermark.
-        accepted = parsed.where(F.when(F.col("ts").isNotNull(), wanted))
-    else:
-        accepted = parsed.where(wanted).withColumn("ts", event_time_column(time_source)).withWatermark("ts", _ms(watermark_ms))
-    return (
-        accepted.withColumn("window", F.window("ts", _period(period_ms)))
-        .dropDuplicates(["topic", "partition", "offset", "window"])
-        .withColumn("units", billable_units("recordNumber", "bytesNumber"))
-    )
+        frames = once_per_period(stamped.drop("broker_ms"))
+    parsed = tj.with_decoded(messages.parsed_frames(frames, TAG_REPORT, ("ts", "window") if early else ()), (TAG_REPORT,))
+    accepted = parsed.where((F.col("reason") == tj.OK) & F.col("key").isNotNull())
+    if not early:
+        accepted = once_per_period(accepted.withColumn("ts", event_time_column(time_source)))
+    return accepted.withColumn("units", billable_units("recordNumber", "bytesNumber"))
 
 
 def rejected_stream(frames: DataFrame) -> DataFrame:

@@ -118,6 +118,11 @@ MESSAGES = [
     '{"_t":"report","orgId":"o1"}\u2028',
     '{"_t":"report","orgId":"a } b"}',
     '{"_t":"reportDTO","reportList":[]} "junk"',
+    '{"_t":"report","recordNumber":007}',
+    '{"_t":"report","orgId":"a\tb"}',
+    '{"_t":"report","bytesNumber":9223372036854775807}',
+    '{"_t":"report","orgId":"o1",}',
+    '{"_t":"report","orgId":"o1"}\n',
 ]
 
 
@@ -138,6 +143,18 @@ def test_decoding_reads_absent_counters_as_zero(spark):
     ]
 
 
+def test_records_decode_alike_in_any_form(spark):
+    """Field order, white space and escapes change nothing; the messages are made up for the test."""
+    forms = [
+        '{"_t":"report","orgId":"o1","project":null,"timestamp":5,"bytesNumber":-7}',
+        '{"bytesNumber":-7,"timestamp":5,"orgId":"o1","_t":"report"}',
+        ' { "_t" : "report", "orgId" : "\\u006f1", "timestamp" : 5, "bytesNumber" : -7 } ',
+    ]
+    df = spark.createDataFrame([(m,) for m in forms], "value string")
+    rows = tj.with_decoded(tj.parse_messages(df, "value", "report")).drop("value").collect()
+    assert [tuple(r) for r in rows] == [("ok", "report", "o1", None, 5, 0, -7)] * 3
+
+
 text_or_null = st.one_of(st.none(), st.text(max_size=8))
 longs = st.one_of(st.none(), st.integers(min_value=-(2**63), max_value=2**63 - 1))
 

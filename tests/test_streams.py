@@ -241,3 +241,10 @@ def test_replay_sizes_state_by_a_day(spark, tables, monkeypatch):
     per_day = spark.read.parquet(path).count() / len(seen) / 20
     assert len(set(seen)) == 1 and per_day <= seen[0] <= per_day + 2
     assert spark.conf.get(setting) == before
+
+
+def test_messages_are_parsed_after_the_shuffle(spark, tables, capsys):
+    """The shuffle by frame id comes before the parse, so a topic kept in few files is still parsed by all tasks."""
+    S.accepted_stream(R.read_frames_stream(spark, tables, "usage_frames"), 0).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate inline") < plan.index("StreamingDeduplicate") < plan.index("Exchange hashpartitioning")
